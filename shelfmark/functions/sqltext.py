@@ -50,11 +50,22 @@ def valid_lines_cte(
 )"""
 
 
-def costed_cte(name: str = "costed", source: str = "valid", t_col: str = "created_at") -> str:
-    """CTE ``<name>``: ``source`` plus the half-open ``wac_p`` and COGS."""
+def costs_cte(name: str = "ncosts") -> str:
+    """CTE ``<name>``: cost rows, each valid until the product's next revision."""
     return f"""{name} AS (
+  SELECT product_id, from_at,
+         least(to_at, lead(from_at) OVER (PARTITION BY product_id ORDER BY from_at)) AS to_at,
+         wac1, wac4, wac_p
+  FROM (SELECT DISTINCT ON (product_id, from_at) * FROM costs)
+)"""
+
+
+def costed_cte(name: str = "costed", source: str = "valid", t_col: str = "created_at") -> str:
+    """CTEs ``ncosts`` and ``<name>``: ``source`` plus the half-open ``wac_p`` and COGS."""
+    return f"""{costs_cte()},
+{name} AS (
   SELECT v.*, coalesce(c.wac_p, 0) AS unit_cost, v.units * coalesce(c.wac_p, 0) AS cogs
-  FROM {source} v LEFT JOIN costs c
+  FROM {source} v LEFT JOIN ncosts c
     ON c.product_id = v.product_id AND c.from_at <= v.{t_col} AND (c.to_at IS NULL OR v.{t_col} < c.to_at)
 )"""
 

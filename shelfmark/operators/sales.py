@@ -16,8 +16,9 @@ from pyspark.sql.window import Window
 
 from ..config import CANCELLED_STATUSES, DEFAULT_AS_OF, DEMAND_CHANNELS, SALES_LOOKBACK_DAYS
 from ..functions import as_date, day_lit, div, hour_start, interval_lookup, ts
-from ..functions.sqltext import AS_OF_SQL, costed_cte, valid_lines_cte
+from ..functions.sqltext import AS_OF_SQL, costed_cte, costs_cte, valid_lines_cte
 from ..sources import Tables
+from .costs import cost_intervals
 
 ORDER_COLUMNS = [
     "order_id", "parent_order_id", "retailer_id", "warehouse_id", "district_id", "created_at",
@@ -193,7 +194,7 @@ def with_unit_cost(
 ) -> DataFrame:
     """Attach the product's ``wac_p`` valid at ``t_col`` (half-open; 0 when no
     row matches or the cost is NULL) and ``cogs = units * unit_cost`` (J3)."""
-    looked = interval_lookup(sales, costs, "product_id", t_col, ["wac_p"], lo_day, hi_day)
+    looked = interval_lookup(sales, cost_intervals(costs), "product_id", t_col, ["wac_p"], lo_day, hi_day)
     return looked.withColumn(name, F.coalesce(F.col("wac_p"), F.lit(0.0))).drop("wac_p").withColumn(
         "cogs", F.col("units") * F.col(name)
     )
@@ -318,7 +319,7 @@ def order_economics(
     w_order = F.sum("nmv").over(Window.partitionBy("order_id"))
     fact = fact.withColumn("_order_nmv", w_order)
     looked = interval_lookup(
-        fact, costs, "product_id", "delivered_at", ["wac_p"],
+        fact, cost_intervals(costs), "product_id", "delivered_at", ["wac_p"],
         as_date(start), as_date(end) + _dt.timedelta(days=DELIVERY_HORIZON_DAYS),
     )
     line_discount = F.coalesce(div(F.col("discount") * F.col("nmv"), F.col("_order_nmv")), F.lit(0.0))
@@ -439,10 +440,11 @@ FROM agg
 
 ORDER_ECONOMICS_SQL = f"""
 WITH {valid_lines_cte(as_of=None, extra_where="l.created_at >= TIMESTAMP '2026-06-01 00:00:00' AND l.created_at < TIMESTAMP '2026-07-01 00:00:00'", extra_cols="s.discount, s.delivered_at")},
+{costs_cte()},
 withsum AS (SELECT *, sum(nmv) OVER (PARTITION BY order_id) AS order_nmv FROM valid)
 SELECT v.order_id, v.product_id, v.pack_id, v.warehouse_id, v.created_at, v.units, v.nmv,
        coalesce(CASE WHEN order_nmv <> 0 THEN v.discount * v.nmv / order_nmv END, 0) AS line_discount,
        CASE WHEN v.delivered_at IS NOT NULL AND c.wac_p IS NOT NULL THEN v.units * c.wac_p ELSE v.nmv END AS cost
-FROM withsum v LEFT JOIN costs c
+FROM withsum v LEFT JOIN ncosts c
   ON c.product_id = v.product_id AND c.from_at <= v.delivered_at AND (c.to_at IS NULL OR v.delivered_at < c.to_at)
 """
