@@ -24,7 +24,7 @@ from .costs import cost_as_of
 from .demand import abc_classes, order_size_percentiles, value_to_weight
 from .margin import margin_tiers, optimal_margin
 from .market import effective_ladders, position_of, competitor_price_bands
-from .performance import days_on_hand_now, demand_panel, demand_benchmarks_from, performance_status_from, _actuals
+from .performance import days_on_hand_now, demand_panel, demand_benchmarks_from, performance_status_from, period_actuals
 from .sales import valid_lines
 from .stock import zero_demand_skus
 
@@ -80,7 +80,7 @@ def step_price(price: Column, ladder: Column, n: Column, wac: Column, tm: Column
         floor = price * (1 - F.greatest(F.lit(0.3) * F.coalesce(tm, F.lit(DEFAULT_TARGET_MARGIN)), F.lit(0.01)))
         down = F.when(price <= top, F.greatest(down, floor)).otherwise(down)
     moved = F.when(n > 0, up).when(n < 0, down).otherwise(price)
-    return F.when(F.size(ladder) > 0, quarter_round(moved)).otherwise(price)
+    return F.when((n == 0) | (F.size(ladder) == 0), price).otherwise(quarter_round(moved))
 
 
 def realised_prices(order_lines, shop_orders, costs, *, as_of: _dt.datetime = DEFAULT_AS_OF,
@@ -141,7 +141,7 @@ def daily_cart_reset_from(rows: DataFrame, pct: DataFrame, *, lo: int = 10, hi:
 def daily_cart_reset(order_lines, shop_orders, stock_close, products, warehouses, *,
                      as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     panel = demand_panel(order_lines, shop_orders, stock_close, as_of=as_of)
-    status = performance_status_from(demand_benchmarks_from(panel, products, as_of=as_of), _actuals(panel, as_of),
+    status = performance_status_from(demand_benchmarks_from(panel, products, as_of=as_of), period_actuals(panel, as_of),
                                      as_of=as_of).select(*SKU, "status", "yesterday_status")
     doh = days_on_hand_now(order_lines, shop_orders, stock_close, as_of=as_of)
     rows = doh.join(status, SKU, "left").join(F.broadcast(warehouses.select("warehouse_id", "cohort_id")), "warehouse_id")
@@ -294,7 +294,7 @@ def apply_guardrails(decisions: DataFrame, ladders: DataFrame | None = None, min
     ``decisions``: ``product_id, warehouse_id, source, new_price, new_cart_rule,
     status`` plus optional ``doh``/``zero_demand``/``cost_led``.  The floor
     applies to periodic runs except for zero-demand or slow (DOH >= 30) rows;
-    the ceiling unless the row is growing; the minimum to periodic and
+    the ceiling to raises unless the row is growing; the minimum to periodic and
     hourly runs; a fixed price always, except that an hourly cost-led raise
     beats it.  Each step records itself in ``guards``.
     """
@@ -324,7 +324,10 @@ def apply_guardrails(decisions: DataFrame, ladders: DataFrame | None = None, min
     d = d.withColumn("_g", F.when(floor_ok, F.array(F.lit("ladder_floor"))).otherwise(guards)).withColumn(
         "new_price", F.when(floor_ok, F.col("_floor")).otherwise(p))
     p = F.col("new_price")
-    ceil_ok = (F.coalesce(F.col("status"), F.lit("")) != "Growing") & (p > F.col("_ceil"))
+    # The ceiling limits raises; a price held above the ladder is not cut here.
+    is_raise = (F.col("current_price").isNull() | (p > F.col("current_price"))) if "current_price" in d.columns \
+        else F.lit(True)
+    ceil_ok = (F.coalesce(F.col("status"), F.lit("")) != "Growing") & (p > F.col("_ceil")) & is_raise
     d = d.withColumn("_g", F.when(ceil_ok, F.array_append("_g", F.lit("ladder_ceiling"))).otherwise(F.col("_g"))) \
         .withColumn("new_price", F.when(ceil_ok, F.col("_ceil")).otherwise(p))
     p = F.col("new_price")
@@ -337,6 +340,11 @@ def apply_guardrails(decisions: DataFrame, ladders: DataFrame | None = None, min
     d = d.withColumn("_g", F.when(fixed_ok, F.array_append("_g", F.lit("fixed_price"))).otherwise(F.col("_g"))) \
         .withColumn("new_price", F.when(fixed_ok, F.col("_fixed")).otherwise(p)) \
         .withColumn("new_cart_rule", F.coalesce(F.col("_fixed_cart"), F.col("new_cart_rule")))
+    if "action" in d.columns and "current_price" in d.columns:
+        p, cur = F.col("new_price"), F.col("current_price")
+        d = d.withColumn("action", F.when(F.col("action") == "markdown", F.col("action"))
+                         .when(p > cur, "increase").when(p < cur, "decrease")
+                         .when(p == cur, "hold").otherwise(F.col("action")))
     keep = [c for c in decisions.columns if c not in ("new_price", "new_cart_rule")]
     return d.select(*keep, "new_price", "new_cart_rule", F.col("_g").alias("guards"))
 

@@ -160,7 +160,7 @@ def demand_benchmarks(order_lines, shop_orders, stock_close, products, *,
     return demand_benchmarks_from(panel, products, as_of=as_of)
 
 
-def _actuals(panel: DataFrame, as_of: _dt.datetime) -> DataFrame:
+def period_actuals(panel: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Yesterday, last-7-day and month-to-date units and buyers with the
     in-stock days of each period."""
     today = as_date(as_of)
@@ -249,7 +249,7 @@ def performance_status(order_lines, shop_orders, stock_close, products, *,
                        as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     panel = demand_panel(order_lines, shop_orders, stock_close, as_of=as_of)
     bench = demand_benchmarks_from(panel, products, as_of=as_of)
-    return performance_status_from(bench, _actuals(panel, as_of), as_of=as_of)
+    return performance_status_from(bench, period_actuals(panel, as_of), as_of=as_of)
 
 
 def yesterday_achievement(order_lines, shop_orders, stock_close, products, *,
