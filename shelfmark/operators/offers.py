@@ -21,7 +21,8 @@ def offer_audience(offers: DataFrame, shop_orders: DataFrame, *, days: int = 30)
     """
     listed = offers.select("offer_id", F.explode("retailer_ids").alias("retailer_id"), F.lit("listed").alias("route"))
     od = offers.select("offer_id", "start_at", F.explode("district_ids").alias("district_id"))
-    st = order_state(shop_orders).select("retailer_id", "district_id", "created_at")
+    st = order_state(shop_orders, columns=["retailer_id", "district_id", "created_at"]).select(
+        "retailer_id", "district_id", "created_at")
     by_district = od.join(st, "district_id").filter(
         (F.col("created_at") < F.col("start_at"))
         & (F.col("created_at") >= F.col("start_at") - F.expr(f"INTERVAL {int(days)} DAYS"))

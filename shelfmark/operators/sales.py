@@ -38,13 +38,19 @@ FACT_COLUMNS = [
 ]
 
 
-def order_state(shop_orders: DataFrame, loaded_until: _dt.datetime | None = None) -> DataFrame:
+def order_state(shop_orders: DataFrame, loaded_until: _dt.datetime | None = None,
+                columns: list[str] | None = None) -> DataFrame:
     """Current state of each order: the row with the latest ``loaded_at``,
-    ties to the higher status, plus the number of versions seen."""
-    rows = shop_orders.select(*ORDER_COLUMNS)
+    ties to the higher status, plus the number of versions seen.
+
+    ``columns`` limits the state to the order columns a caller needs, so the
+    scan reads only those (a struct inside ``max_by`` is not pruned)."""
+    keep = ORDER_COLUMNS if columns is None else [
+        c for c in ORDER_COLUMNS if c in set(columns) | {"order_id", "loaded_at", "status_id"}]
+    rows = shop_orders.select(*keep)
     if loaded_until is not None:
         rows = rows.filter(F.col("loaded_at") <= ts(loaded_until))
-    cols = [c for c in ORDER_COLUMNS if c != "order_id"]
+    cols = [c for c in keep if c != "order_id"]
     return (
         rows.groupBy("order_id")
         .agg(
@@ -98,11 +104,11 @@ def valid_lines(
     if end is not None:
         lines = lines.filter(F.col("created_at") < ts(end))
 
-    state = order_state(shop_orders).filter(
+    extra = [c for c in with_order if c not in ("order_id", "retailer_id")]
+    state = order_state(shop_orders, columns=["retailer_id", "channel", *extra]).filter(
         ~F.col("status_id").isin(*CANCELLED_STATUSES)
         & F.lower(F.trim(F.col("channel"))).isin(*DEMAND_CHANNELS)
     )
-    extra = [c for c in with_order if c not in ("order_id", "retailer_id")]
     joined = lines.join(
         state.select("order_id", "retailer_id", *extra), "order_id", "inner"
     ).dropDuplicates(LINE_COLUMNS)
@@ -142,7 +148,7 @@ def rejected_lines(
         (F.col("created_at") < ts(as_of))
         & (F.col("created_at") >= ts(_dt.datetime.combine(lo, _dt.time())))
     ).distinct()
-    state = order_state(shop_orders).select("order_id", "status_id", "channel")
+    state = order_state(shop_orders, columns=["channel"]).select("order_id", "status_id", "channel")
     j = lines.join(state, "order_id", "left")
     reason = (
         F.when(F.col("status_id").isNull(), "unknown_order")
