@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from ..config import CANCELLED_STATUSES, DEFAULT_AS_OF, DEMAND_CHANNELS, SALES_LOOKBACK_DAYS
 from ..functions import as_date, day_lit, div, hour_start, interval_lookup, ts
-from ..functions.sqltext import AS_OF_SQL, costed_cte, costs_cte, valid_lines_cte
+from ..functions.sqltext import AS_OF_SQL, costed_cte, costs_cte, order_state_cte, valid_lines_cte
 from ..sources import Tables
 from .costs import cost_intervals
 
@@ -375,6 +375,11 @@ def run_realised_discount(spark: SparkSession, root: str) -> DataFrame:
     return realised_discount(t.order_lines, t.shop_orders, t.costs)
 
 
+def run_rejected_sales_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rejected_lines(t.order_lines, t.shop_orders)
+
+
 def run_order_economics(spark: SparkSession, root: str) -> DataFrame:
     """The order extract of June 2026 (the last full month of the extracts)."""
     t = Tables(spark, root)
@@ -454,3 +459,17 @@ SELECT v.order_id, v.product_id, v.pack_id, v.warehouse_id, v.created_at, v.unit
 FROM withsum v LEFT JOIN ncosts c
   ON c.product_id = v.product_id AND c.from_at <= v.delivered_at AND (c.to_at IS NULL OR v.delivered_at < c.to_at)
 """
+
+REJECTED_SALES_LINES_SQL = f"""
+WITH {order_state_cte()},
+l AS (SELECT DISTINCT * FROM order_lines
+      WHERE created_at < {AS_OF_SQL} AND created_at >= TIMESTAMP '2025-11-02 00:00:00'),
+j AS (SELECT l.*, s.status_id, s.channel FROM l LEFT JOIN state s USING (order_id)),
+r AS (SELECT j.*, CASE WHEN status_id IS NULL THEN 'unknown_order' WHEN status_id IN (7, 12) THEN 'cancelled'
+                       WHEN NOT coalesce(lower(trim(channel)) IN ('retailer', 'telesales'), false) THEN 'channel'
+                       WHEN item_count = 0 THEN 'no_items' WHEN total_price IS NULL THEN 'no_value' END AS reason
+      FROM j)
+SELECT order_id, product_id, pack_id, warehouse_id, cohort_id, item_count, buc, total_price, sku_discount,
+       qty_discount, created_at, loaded_at, reason
+FROM r WHERE reason IS NOT NULL
+"""

@@ -14,6 +14,7 @@ CASES = {
     "last_hour_sales": (sales.run_last_hour_sales, sales.LAST_HOUR_SALES_SQL, ["product_id", "warehouse_id"]),
     "realised_discount": (sales.run_realised_discount, sales.REALISED_DISCOUNT_SQL, ["product_id", "warehouse_id"]),
     "order_economics": (sales.run_order_economics, sales.ORDER_ECONOMICS_SQL, None),
+    "rejected_sales_lines": (sales.run_rejected_sales_lines, sales.REJECTED_SALES_LINES_SQL, None),
 }
 
 
