@@ -29,3 +29,25 @@ def offer_audience(offers: DataFrame, shop_orders: DataFrame, *, days: int = 30)
     ).select("offer_id", "retailer_id", F.lit("district").alias("route"))
     return listed.unionByName(by_district).groupBy("offer_id", "retailer_id").agg(
         F.array_sort(F.collect_set("route")).alias("routes"))
+
+
+RULE_KINDS = ("all_of", "one_of")
+RULE_LEVELS = ("brand", "cat", "product")
+
+
+def offer_rule_tables(offers: DataFrame) -> DataFrame:
+    """Flatten basket offers' rules (R17).
+
+    ``offers``: ``(offer_id, start_at, end_at, rules array<struct<kind,
+    level, value, min_qty, min_value>>)``.  One row per offer and rule with
+    its minimums, plus per-offer flags saying which kinds of rule
+    (all-of or one-of, by brand, category or product) the offer uses, so
+    the offers can be filtered by rule type without reading the rules.
+    """
+    r = offers.select("offer_id", "start_at", "end_at", F.posexplode("rules").alias("rule_index", "r")).select(
+        "offer_id", "start_at", "end_at", "rule_index", "r.kind", "r.level", "r.value", "r.min_qty", "r.min_value")
+    def has(kind: str, level: str) -> F.Column:
+        return F.exists("rules", lambda x: (x["kind"] == kind) & (x["level"] == level)).alias(f"has_{kind}_{level}")
+
+    flags = offers.select("offer_id", *[has(k, lv) for k in RULE_KINDS for lv in RULE_LEVELS])
+    return r.join(flags, "offer_id")
