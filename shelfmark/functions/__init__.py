@@ -10,6 +10,7 @@ from .core import (
     percentiles,
     quarter_round,
     rows_valid_at,
+    top_per_group,
     ts,
     valid_at,
     weighted_mean,
@@ -17,5 +18,5 @@ from .core import (
 
 __all__ = [
     "as_date", "day_lit", "div", "hour_start", "interval_lookup", "latest_per_key",
-    "percentiles", "quarter_round", "rows_valid_at", "ts", "valid_at", "weighted_mean",
+    "percentiles", "quarter_round", "rows_valid_at", "top_per_group", "ts", "valid_at", "weighted_mean",
 ]

@@ -149,3 +149,19 @@ def percentiles(col: str | Column, ps: Iterable[float]) -> Column:
     """Exact, linearly interpolated percentiles as an array (A3)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.percentile(c, F.array(*[F.lit(float(p)) for p in ps]))
+
+
+def top_per_group(df: DataFrame, group: str, order: list, keys: list[str], k: int, *, rank_col: str = "rank",
+                  buckets: int = 64) -> DataFrame:
+    """The ``k`` first rows of each group by ``order`` with their rank (T2),
+    in two phases: the top ``k`` of each (group, hash bucket of ``keys``),
+    then the top ``k`` of each group among at most ``k * buckets``
+    survivors.  A group holding a large share of the rows never lands in one
+    task.  Returns ``keys`` and ``rank_col``."""
+    from pyspark.sql.window import Window
+
+    b = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    first = df.withColumn("_b", b).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(group, "_b").orderBy(*order))).filter(F.col("_r") <= k)
+    ranked = first.withColumn(rank_col, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.filter(F.col(rank_col) <= k).select(*keys, rank_col)
