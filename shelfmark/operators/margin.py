@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from ..config import DEFAULT_AS_OF, FEATURE_LOOKBACK_DAYS
 from ..functions import as_date, day_lit, div, percentiles
 from ..functions.sqltext import costed_cte, valid_lines_cte
+from ..session import reliable_checkpoint
 from ..sources import Tables
 from .sales import daily_sku_sales
 
@@ -145,7 +146,9 @@ def margin_boundaries(order_lines, shop_orders, costs, warehouses, *, as_of: _dt
     totals are taken from the daily sales before any warehouse mapping.
     """
     today = as_date(as_of)
-    daily = _daily_window(order_lines, shop_orders, costs, as_of=as_of, days=days)
+    # Three levels and two periods read the same year of costed daily sales:
+    # it is computed once and cut from its lineage.
+    daily = reliable_checkpoint(_daily_window(order_lines, shop_orders, costs, as_of=as_of, days=days))
     qn = (today.month - 1) // 3 + 1
     out = []
     for level in ("warehouse", "region", "global"):

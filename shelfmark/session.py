@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: ANSI semantics, adaptive execution (partition
@@ -54,6 +55,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage
-    (survives the loss of executors, unlike a local checkpoint)."""
+    (survives the loss of executors, unlike a local checkpoint).
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once instead of once for the count and again for the write; Spark's
+    cleaner removes the checkpoint files once nothing refers to them."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
