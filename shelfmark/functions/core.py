@@ -47,7 +47,7 @@ def div(num: Column, den: Column) -> Column:
 
 def weighted_mean(x: Column, w: Column) -> Column:
     """Aggregate ``sum(w*x) / sum(w)`` with weights clipped at 0; the plain
-    mean when the weights sum to 0 (A5)."""
+    mean when the weights sum to 0."""
     wc = F.greatest(F.coalesce(w, F.lit(0.0)), F.lit(0.0))
     return F.coalesce(div(F.sum(wc * x), F.sum(F.when(x.isNotNull(), wc))), F.avg(x))
 
@@ -58,14 +58,14 @@ def valid_at(from_col: Column, to_col: Column, t: Column) -> Column:
 
 
 def rows_valid_at(df: DataFrame, t: Column, from_col: str = "from_at", to_col: str = "to_at") -> DataFrame:
-    """Rows of an interval table that are valid at one instant (J4)."""
+    """Rows of an interval table that are valid at one instant."""
     return df.filter(valid_at(F.col(from_col), F.col(to_col), t))
 
 
 def latest_per_key(
     df: DataFrame, keys: Iterable[str], order: Iterable[Column], cols: Iterable[str] | None = None
 ) -> DataFrame:
-    """One row per key: the row with the largest ``order`` struct (W1).
+    """One row per key: the row with the largest ``order`` struct.
 
     Uses ``max_by`` so the pick is an aggregate with map-side partial
     aggregation instead of a full sort of every key's rows.
@@ -146,14 +146,14 @@ def interval_lookup(
 
 
 def percentiles(col: str | Column, ps: Iterable[float]) -> Column:
-    """Exact, linearly interpolated percentiles as an array (A3)."""
+    """Exact, linearly interpolated percentiles as an array."""
     c = F.col(col) if isinstance(col, str) else col
     return F.percentile(c, F.array(*[F.lit(float(p)) for p in ps]))
 
 
 def top_per_group(df: DataFrame, group: str, order: list, keys: list[str], k: int, *, rank_col: str = "rank",
                   buckets: int = 64) -> DataFrame:
-    """The ``k`` first rows of each group by ``order`` with their rank (T2),
+    """The ``k`` first rows of each group by ``order`` with their rank,
     in two phases: the top ``k`` of each (group, hash bucket of ``keys``),
     then the top ``k`` of each group among at most ``k * buckets``
     survivors.  A group holding a large share of the rows never lands in one

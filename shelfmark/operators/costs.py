@@ -35,7 +35,7 @@ def cost_as_of(costs: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> Data
 
 def intraday_cost(costs: DataFrame, receipts: DataFrame, stock: DataFrame, *,
                   as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Cost updated within the day from received but unbooked purchases (G9).
+    """Cost updated within the day from received but unbooked purchases.
 
     ``receipts``: ``(product_id, warehouse_id, received, booked, unit_price)``
     of today; ``stock``: ``(product_id, warehouse_id, stock)``.  With
@@ -64,7 +64,7 @@ def intraday_cost(costs: DataFrame, receipts: DataFrame, stock: DataFrame, *,
 def announced_cost_rises(requests: DataFrame, costs: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                          lookback_months: int = 2, due_days: int = 7,
                          band: tuple[float, float] = (0.02, 0.5)) -> DataFrame:
-    """Supplier-announced cost rises due within ``due_days`` of ``as_of`` (G8).
+    """Supplier-announced cost rises due within ``due_days`` of ``as_of``.
 
     ``requests``: ``(product_id, requested_at, due_at, new_cost)``.  Per
     product the latest request of the last ``lookback_months`` months that is
@@ -87,7 +87,7 @@ def announced_cost_rises(requests: DataFrame, costs: DataFrame, *, as_of: _dt.da
 def commercial_minimums(minimum_prices: DataFrame, costs: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                         region_parents: DataFrame | None = None, early_days: int = 7,
                         max_over_cost: float = 1.5) -> DataFrame:
-    """Latest valid commercial minimum price per product and region (G7).
+    """Latest valid commercial minimum price per product and region.
 
     ``minimum_prices``: ``(product_id, region, min_price, created_at,
     deleted_at)``.  Rows since the month began count (since last month's

@@ -50,7 +50,7 @@ def mean_margin_step(ladder: Column, wac: Column) -> Column:
 
 def step_price(price: Column, ladder: Column, n: Column, wac: Column, tm: Column, *,
                min_gap: float = 0.25, cap_cuts: bool = False) -> Column:
-    """Move ``price`` ``n`` steps along a sorted ladder (P1).
+    """Move ``price`` ``n`` steps along a sorted ladder.
 
     Each step goes to the nearest ladder price more than ``min_gap`` away.
     Beyond the top a raise adds one mean margin step of the ladder, else
@@ -117,7 +117,7 @@ def step_prices(scraped_listings, costs, order_lines, shop_orders, products, pac
 
 def daily_cart_reset_from(rows: DataFrame, pct: DataFrame, *, lo: int = 10, hi: int = 500,
                           default: int = 10) -> DataFrame:
-    """Morning cart rule (P3): p95 without stock or demand, p50 at one day of
+    """Morning cart rule: p95 without stock or demand, p50 at one day of
     stock or less, p95 when both statuses are above track, else ``layer_1``;
     clamped to ``[lo, hi]``, ``default`` without percentiles.
 
@@ -153,7 +153,7 @@ def daily_cart_reset(order_lines, shop_orders, stock_close, products, warehouses
 
 
 def markdown_from(rows: DataFrame, *, share_of_tm: float = 0.25, cost_floor: float = 0.9) -> DataFrame:
-    """Lower the margin of slow rows by the mean margin-tier step (P7).
+    """Lower the margin of slow rows by the mean margin-tier step.
 
     ``rows`` carries ``price``, ``wac``, ``tm``, optional ``margin_tiers`` and
     ``cmin``.  The step is the mean gap of the eight tiers, else
@@ -209,7 +209,7 @@ NO_MARKET_STEPS = (-2, -1, 0)
 
 def position_matrix_from(rows: DataFrame, *, clamp: tuple[float, float] = (0.1, 0.5),
                          cost_floor: float = 0.9) -> DataFrame:
-    """Ladder steps chosen by market position and achievement band (P12).
+    """Ladder steps chosen by market position and achievement band.
 
     ``rows``: ``price``, ``wac``, ``tm``, ``position``, ``achievement``,
     ``price_tiers`` and optional ``cmin``.  The margin change of a move is
@@ -268,7 +268,7 @@ def margin_defence(costs, order_lines, shop_orders, warehouses, *, as_of: _dt.da
                    min_rise: float = 0.005, exempt: DataFrame | None = None) -> DataFrame:
     """Raise SKU rows whose margin at today's cost fell under half their
     minimum margin (the lowest margin tier) to the optimal-margin price, when
-    that is at least ``min_rise`` higher and the product is not exempt (P19)."""
+    that is at least ``min_rise`` higher and the product is not exempt."""
     cur = realised_prices(order_lines, shop_orders, costs, as_of=as_of)
     tiers = margin_tiers(order_lines, shop_orders, costs, warehouses, as_of=as_of).select(
         *SKU, F.col("margin_tiers")[0].alias("min_margin"))
@@ -289,7 +289,7 @@ def margin_defence(costs, order_lines, shop_orders, warehouses, *, as_of: _dt.da
 def apply_guardrails(decisions: DataFrame, ladders: DataFrame | None = None, minimums: DataFrame | None = None,
                      overrides: DataFrame | None = None) -> DataFrame:
     """Apply, in order, the ladder floor, the ladder ceiling, the commercial
-    minimum and fixed overrides to proposed decisions (P9).
+    minimum and fixed overrides to proposed decisions.
 
     ``decisions``: ``product_id, warehouse_id, source, new_price, new_cart_rule,
     status`` plus optional ``doh``/``zero_demand``/``cost_led``.  The floor
@@ -378,7 +378,7 @@ WHOLESALE_LOW_VALUE_BOOST = 1.3
 
 
 def wholesale_prices_from(rows: DataFrame, *, exceptions: DataFrame | None = None) -> DataFrame:
-    """Wholesale margin and price per SKU row (P17).
+    """Wholesale margin and price per SKU row.
 
     ``rows``: ``tier`` (1..4), ``tm``, ``wac``, ``retail_price``,
     ``low_value`` (value per kg below the region's).  Margin =
@@ -439,7 +439,7 @@ def wholesale_cart_rules_from(prices: DataFrame, packs: DataFrame, *, budget: fl
                               budget_tier1: float = 20000.0, budget_no_margin: float = 10000.0) -> DataFrame:
     """Cart rule per wholesale pack: ``ceil(budget / pack price)``; the
     budget is smaller for tier 1 and at a margin of 0 or less.  Of a product
-    with several packs the smallest is hidden (P18)."""
+    with several packs the smallest is hidden."""
     pk = packs.dropDuplicates(["pack_id"]).filter(F.col("deleted_at").isNull()).select("product_id", "pack_id", "buc")
     j = prices.join(pk, "product_id")
     pack_price = F.col("wholesale_price") * F.col("buc")

@@ -35,7 +35,7 @@ def unique_packs(packs: DataFrame) -> DataFrame:
 
 def abc_classes(order_lines, shop_orders, *, as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 90,
                 cuts: tuple[float, float] = (0.30, 0.75)) -> DataFrame:
-    """Pareto class per SKU row by its share of the warehouse's orders (W5).
+    """Pareto class per SKU row by its share of the warehouse's orders.
 
     The cumulative window partitions by warehouse and holds one row per SKU
     row of it (the catalog size), never sales lines.
@@ -51,7 +51,7 @@ def abc_classes(order_lines, shop_orders, *, as_of: _dt.datetime = DEFAULT_AS_OF
 
 
 def top_pack(order_lines, shop_orders, *, as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
-    """The pack with the most orders per SKU row, ties to the smaller pack (X1)."""
+    """The pack with the most orders per SKU row, ties to the smaller pack."""
     f = lines_before_today(order_lines, shop_orders, as_of=as_of, days=days)
     per = f.groupBy(*SKU, "pack_id").agg(F.countDistinct("order_id").alias("orders"), F.min("buc").alias("buc"))
     best = per.groupBy(*SKU).agg(
@@ -62,7 +62,7 @@ def top_pack(order_lines, shop_orders, *, as_of: _dt.datetime = DEFAULT_AS_OF, d
 
 def ticket_stats(order_lines, shop_orders, packs, *, as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 90,
                  truck_kg: float = 1800.0) -> DataFrame:
-    """Typical order value and weight per warehouse and orders per truck (X3)."""
+    """Typical order value and weight per warehouse and orders per truck."""
     f = lines_before_today(order_lines, shop_orders, as_of=as_of, days=days)
     w = unique_packs(packs).select("pack_id", "weight_g")
     f = f.join(w, "pack_id", "left")
@@ -81,7 +81,7 @@ def ticket_stats(order_lines, shop_orders, packs, *, as_of: _dt.datetime = DEFAU
 
 def value_to_weight(order_lines, shop_orders, packs, products, warehouses, *,
                     as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
-    """Revenue per kilogram per SKU row against its region and category (P16)."""
+    """Revenue per kilogram per SKU row against its region and category."""
     f = lines_before_today(order_lines, shop_orders, as_of=as_of, days=days)
     w = unique_packs(packs).filter(F.col("weight_g") > 0).select("pack_id", "weight_g")
     f = f.join(w, "pack_id").withColumn("kg", F.col("item_count") * F.col("weight_g") / 1000.0)
@@ -100,7 +100,7 @@ def value_to_weight(order_lines, shop_orders, packs, products, warehouses, *,
 
 def _repeat_orders(f: DataFrame, keys: list[str], size_col: str) -> DataFrame:
     """Order sizes per ``keys`` and order, restricted to retailers with at
-    least two distinct orders of the key (W9)."""
+    least two distinct orders of the key."""
     orders = f.groupBy(*keys, "retailer_id", "order_id").agg(F.sum(size_col).alias("size"))
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys, "retailer_id"))
     return orders.withColumn("_n", n).filter(F.col("_n") >= 2)
@@ -108,7 +108,7 @@ def _repeat_orders(f: DataFrame, keys: list[str], size_col: str) -> DataFrame:
 
 def normal_refill(order_lines, shop_orders, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                   days: int = FEATURE_LOOKBACK_DAYS) -> DataFrame:
-    """Mean and deviation of repeat buyers' order sizes per SKU row (D13)."""
+    """Mean and deviation of repeat buyers' order sizes per SKU row."""
     f = valid_lines(order_lines, shop_orders, as_of=as_of, lookback_days=days)
     r = _repeat_orders(f, SKU, "units")
     return r.groupBy(*SKU).agg(
@@ -121,7 +121,7 @@ def normal_refill(order_lines, shop_orders, *, as_of: _dt.datetime = DEFAULT_AS_
 def order_size_percentiles(order_lines, shop_orders, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                            days: int = FEATURE_LOOKBACK_DAYS) -> DataFrame:
     """Repeat buyers' order-size percentiles per cohort and product and three
-    cart-rule layers above p95 (D14)."""
+    cart-rule layers above p95."""
     f = valid_lines(order_lines, shop_orders, as_of=as_of, lookback_days=days).filter(
         F.col("cohort_id").isNotNull()
     )
@@ -141,7 +141,7 @@ def order_size_percentiles(order_lines, shop_orders, *, as_of: _dt.datetime = DE
 def intraday_share(order_lines, shop_orders, products, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                    days: int = FEATURE_LOOKBACK_DAYS) -> DataFrame:
     """Typical share of a day's units and retailer-hours sold before the current
-    hour and in the last hour, per warehouse and category (D17)."""
+    hour and in the last hour, per warehouse and category."""
     h = as_of.hour
     f = lines_before_today(order_lines, shop_orders, as_of=as_of, days=days)
     f = f.join(products.select("product_id", "cat"), "product_id").withColumn("hr", F.hour("created_at"))
@@ -167,7 +167,7 @@ def intraday_share(order_lines, shop_orders, products, *, as_of: _dt.datetime =
 
 def quarter_factor(order_lines, shop_orders, products, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                    years: int = 3, clamp: tuple[float, float] = (0.9, 1.1)) -> DataFrame:
-    """Seasonal factor per category from quarterly revenue shares (D19).
+    """Seasonal factor per category from quarterly revenue shares.
 
     Uses the ``years`` full calendar years before ``as_of``'s year that the
     sales history covers completely (it has lines in all four quarters); each
@@ -198,7 +198,7 @@ def quarter_factor(order_lines, shop_orders, products, *, as_of: _dt.datetime =
 
 def retailer_home_warehouse(order_lines, shop_orders, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                             days: int = 365) -> DataFrame:
-    """The warehouses that served each retailer on its last order day (C6)."""
+    """The warehouses that served each retailer on its last order day."""
     f = valid_lines(order_lines, shop_orders, as_of=as_of, lookback_days=days)
     per = f.groupBy("retailer_id", "warehouse_id").agg(F.max("day").alias("_wlast"))
     last = F.max("_wlast").over(Window.partitionBy("retailer_id"))

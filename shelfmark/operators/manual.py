@@ -104,7 +104,7 @@ def _ladder_point(arr: Column, p: Column) -> Column:
 
 def apply_price_requests(requests: DataFrame, ladders: DataFrame, costs_now: DataFrame, *,
                          step_up_gap: float = 0.25, step_down_gap: float = 0.5) -> DataFrame:
-    """Turn manual price requests into prices or error statuses (P15).
+    """Turn manual price requests into prices or error statuses.
 
     ``requests``: ``(request_id, product_id, warehouse_id, current_price,
     request_type, value)``; ``ladders``: ``(product_id, warehouse_id,
@@ -145,7 +145,7 @@ def apply_price_requests(requests: DataFrame, ladders: DataFrame, costs_now: Dat
 
 def daily_deal_rotation(calendar: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Today's deal products shown at their deal price; every other product
-    of the calendar hidden at its latest deal price (P21).
+    of the calendar hidden at its latest deal price.
 
     ``calendar``: ``(day, cohort_id, product_id, deal_price)``."""
     today = day_lit(as_of)

@@ -31,7 +31,7 @@ def _daily_window(order_lines, shop_orders, costs, *, as_of, days) -> DataFrame:
 def margin_volatility(order_lines, shop_orders, costs, products, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                       days: int = 90, weights: tuple[float, float, float] = (0.6, 0.3, 0.1)) -> DataFrame:
     """Mean daily margin per SKU row and a blend of the day-to-day deviation of
-    its own, its brand's and its category's margins (G2).
+    its own, its brand's and its category's margins.
 
     Brand and category series pool all warehouses; they are computed once per
     group and joined back, so the hot brand never forms one large window.
@@ -61,7 +61,7 @@ def margin_volatility(order_lines, shop_orders, costs, products, *, as_of: _dt.d
 
 def iqr_fences(df: DataFrame, keys: list[str], col: str, *, q_lo: float = 0.25, q_hi: float = 0.75,
                k_lo: float = 1.5, k_hi: float = 1.5) -> DataFrame:
-    """Per-group interquartile fences ``lo``/``hi`` and a ``kept`` flag (F5)."""
+    """Per-group interquartile fences ``lo``/``hi`` and a ``kept`` flag."""
     q = df.groupBy(*keys).agg(percentiles(col, [q_lo, q_hi]).alias("_q"))
     q = q.select(*keys, (F.col("_q")[0] - k_lo * (F.col("_q")[1] - F.col("_q")[0])).alias("lo"),
                  (F.col("_q")[1] + k_hi * (F.col("_q")[1] - F.col("_q")[0])).alias("hi"))
@@ -83,7 +83,7 @@ def _day_number(c: Column) -> Column:
 def peak_margin(order_lines, shop_orders, costs, *, as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 240,
                 fence_days: int = 30, product_fence_days: int = 60, floor_value: float = 0.07,
                 product_cap: float = 0.3) -> DataFrame:
-    """Highest sustainable margin per SKU row and per product (G3).
+    """Highest sustainable margin per SKU row and per product.
 
     A day counts when its margin lies inside the interquartile fences of the
     trailing ``fence_days`` (range frame on the day number, J8).  The SKU
@@ -137,7 +137,7 @@ def _level_daily(daily: DataFrame, warehouses: DataFrame, level: str) -> tuple[D
 
 def margin_boundaries(order_lines, shop_orders, costs, warehouses, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                       days: int = 365, decay: float = 0.023, min_points: int = 5) -> DataFrame:
-    """Decayed, IQR-cleaned lower, middle and upper margins at three levels (G4).
+    """Decayed, IQR-cleaned lower, middle and upper margins at three levels.
 
     Weighted p10/p50/p90 of the days in ``as_of``'s calendar quarter when
     there are at least ``min_points`` of them, else p10/p50/p98 of the whole
@@ -178,11 +178,11 @@ def margin_boundaries(order_lines, shop_orders, costs, warehouses, *, as_of: _dt
 
 def optimal_margin(order_lines, shop_orders, costs, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                    days: int = FEATURE_LOOKBACK_DAYS, decay: float = 0.023, bin_width: float = 0.01) -> DataFrame:
-    """The margin bin with the highest smoothed decayed profit per SKU row (G5).
+    """The margin bin with the highest smoothed decayed profit per SKU row.
 
     Cleaned daily margins are binned by ``bin_width``; per bin the decayed
     profit ``(nmv - cogs) * exp(-decay * age)`` is summed, smoothed as a
-    centred three-bin mean (W7), and the best bin with at least two smoothed
+    centred three-bin mean, and the best bin with at least two smoothed
     observations wins, revenue breaking ties.
     """
     today = as_date(as_of)
@@ -206,7 +206,7 @@ TIER_STEPS = (0.0, 0.5, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0)
 
 def tiers_from_bounds(lower: Column, optimal: Column, upper: Column) -> Column:
     """Eight margin tiers ``lo + k * step`` with ``lo = min(lower, optimal)`` and
-    ``step = (upper - lo) / 4`` (G6)."""
+    ``step = (upper - lo) / 4``."""
     lo = F.least(lower, F.coalesce(optimal, lower))
     step = (upper - lo) / 4.0
     return F.array(*[lo + F.lit(k) * step for k in TIER_STEPS])

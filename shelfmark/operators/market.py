@@ -43,7 +43,7 @@ def _wac_at(costs: DataFrame, as_of: _dt.datetime, col: str) -> DataFrame:
 def scraped_unit_prices(scraped_listings: DataFrame, costs: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                         days: int = 5, band: tuple[float, float] = (0.9, 1.6)) -> DataFrame:
     """Latest mapped competitor unit price per product, region, source and
-    supplier, kept only inside ``band`` times the product's ``wac1`` (K3).
+    supplier, kept only inside ``band`` times the product's ``wac1``.
 
     The latest row is picked with ``max_by`` over (time, -price): a partial
     aggregate per group, so a hot product never needs a full sort.
@@ -88,7 +88,7 @@ def _observed_margins(prices: DataFrame, costs: DataFrame, products: DataFrame,
 
 def brand_margin_bands(scraped_listings, costs, products, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Nine margin percentiles (p10..p90) per region, brand and category with
-    more than two observed margins (K17)."""
+    more than two observed margins."""
     m = _observed_margins(scraped_unit_prices(scraped_listings, costs, as_of=as_of), costs, products, as_of)
     g = m.filter(F.col("brand").isNotNull()).groupBy("region", "brand", "cat").agg(
         F.count("margin").alias("n"), percentiles("margin", [k / 10 for k in range(1, 10)]).alias("margins")
@@ -102,7 +102,7 @@ FALLBACK_PERCENTILES = (0.15, 0.25, 0.5, 0.75, 0.95)
 def brand_fallback_prices(scraped_listings, costs, products, warehouses, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                           min_peers: int = 3) -> DataFrame:
     """Prices for products without competitor prices in a region, implied by
-    the positive margins of their brand-category peers there (K5).
+    the positive margins of their brand-category peers there.
 
     Products meet only the regions where their peer group qualifies, and the
     observed (product, region) pairs are removed by anti-join.
@@ -132,7 +132,7 @@ def cohort_regions(warehouses: DataFrame) -> DataFrame:
 
 
 def position_of(u: Column) -> Column:
-    """Position of a price against the band columns; first match wins (K12)."""
+    """Position of a price against the band columns; first match wins."""
     return (
         F.when(F.col("p50").isNull(), F.lit(NO_MARKET))
         .when(u < F.col("p_min"), "Below Min")
@@ -167,7 +167,7 @@ def price_position(price_lists, packs, scraped_listings, costs, warehouses, *,
 def market_position_mix(price_lists, packs, scraped_listings, costs, warehouses, order_lines, shop_orders, *,
                         as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Count, yesterday's revenue share and weighted margin of SKU rows at each
-    market position, per region (R12)."""
+    market position, per region."""
     pos = price_position(price_lists, packs, scraped_listings, costs, warehouses, as_of=as_of)
     yday = as_date(as_of) - _dt.timedelta(days=1)
     sales = daily_sku_sales(order_lines, shop_orders, costs, as_of=as_of, lookback_days=1).filter(
@@ -198,7 +198,7 @@ def _margin_to_price(wac: Column, m: Column) -> Column:
 def subdivide_margins(ms: Column, step: Column) -> Column:
     """Split every gap between adjacent sorted margins that is wider than
     ``step`` into ``ceil(gap / step)`` equal parts; the lower end of a split
-    gap is floored at 0 (K8).  Works on the array, no explode."""
+    gap is floored at 0.  Works on the array, no explode."""
     n = F.size(ms)
     idx = F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1)))
 
@@ -214,7 +214,7 @@ def subdivide_margins(ms: Column, step: Column) -> Column:
 
 def market_ladder_build(scraped_listings, costs, products, packs, targets, warehouses, *,
                         as_of: _dt.datetime = DEFAULT_AS_OF, step_share: float = 0.3) -> DataFrame:
-    """Per product and region, the sorted ladder of allowed unit prices (K9).
+    """Per product and region, the sorted ladder of allowed unit prices.
 
     Observed competitor prices, else brand-peer fallback prices, turned into
     margins over current cost.  A single-price ladder gains +-1 and +-2 margin
@@ -273,7 +273,7 @@ def _array_quantile(arr: Column, p: float) -> Column:
 
 def ladder_percentiles_from(ladders: DataFrame) -> DataFrame:
     """Minimum, quartiles and maximum of each ladder, and the margins at its
-    ends over current cost (K10); margins and prices in separate columns."""
+    ends over current cost; margins and prices in separate columns."""
     arr = F.col("price_tiers")
     return ladders.select(
         "product_id", "region", "wac",
@@ -298,7 +298,7 @@ def ladder_percentiles(scraped_listings, costs, products, packs, targets, wareho
 def effective_ladders_from(market: DataFrame, tiers: DataFrame, costs: DataFrame, warehouses: DataFrame, *,
                            as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per SKU row: the region's market ladder, else the SKU row's margin tiers
-    in (0, 1) priced on current cost, else empty; with its source (K11)."""
+    in (0, 1) priced on current cost, else empty; with its source."""
     wh = F.broadcast(warehouses.select("warehouse_id", "region"))
     m = market.join(wh, "region").select("product_id", "warehouse_id", F.col("price_tiers").alias("_market"))
     wac = _wac_at(costs, as_of, "wac_p")
@@ -353,7 +353,7 @@ def daily_market_medians(scraped_listings: DataFrame, *, as_of: _dt.datetime = D
 
 def market_signals(scraped_listings: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 60,
                    min_points: int = 5) -> DataFrame:
-    """Trend, momentum, support and resistance from daily market medians (K13).
+    """Trend, momentum, support and resistance from daily market medians.
 
     Row-based moving averages over the daily series (7, 14, 30 points);
     the latest point per product and region with at least ``min_points``.
@@ -415,7 +415,7 @@ def market_signals(scraped_listings: DataFrame, *, as_of: _dt.datetime = DEFAULT
 
 def mad_keep(df: DataFrame, keys: list[str], col: str, k: float = 3.0) -> DataFrame:
     """Keep rows within ``k`` scaled median absolute deviations of their group's
-    median (F6).  Two small aggregates joined back on the group key; a group
+    median.  Two small aggregates joined back on the group key; a group
     whose MAD is 0 keeps only values equal to its median."""
     med = df.groupBy(*keys).agg(F.median(col).alias("_med"))
     d = df.join(med, keys)
@@ -429,7 +429,7 @@ def robust_market_band(scraped_listings: DataFrame, *, as_of: _dt.datetime = DEF
                        recent_days: int = 5, min_prices: int = 3, k: float = 3.0) -> DataFrame:
     """Marketplace band per product and region after median-deviation cleaning
     of the listing value (ticket size), the listed quantity (order limit) and
-    the unit price, in turn (K18): p10..p90, the modal price, and value-weighted
+    the unit price, in turn: p10..p90, the modal price, and value-weighted
     mean prices over the whole window and the recent days."""
     key = ["product_id", "region"]
     s = scraped_listings.filter(
@@ -460,7 +460,7 @@ def robust_market_band(scraped_listings: DataFrame, *, as_of: _dt.datetime = DEF
 def consensus_band(scraped_listings: DataFrame, costs: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                    min_coverage: int = 2, sigma: float = 10.0) -> DataFrame:
     """One margin band per product and region from every competitor source
-    (K16).
+   .
 
     Each source contributes its latest in-band prices; a source covers a
     product-region when it has at least one price.  With ``min_coverage``
@@ -500,7 +500,7 @@ def consensus_band(scraped_listings: DataFrame, costs: DataFrame, *, as_of: _dt.
 def revenue_by_position(order_lines, shop_orders, scraped_listings, costs, products, warehouses, *,
                         as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 30, cap: float = 5.0) -> DataFrame:
     """Mean daily revenue of each product at each market position over
-    ``days`` (P13).
+    ``days``.
 
     Each day's realised unit price (revenue over units, per product and
     region) is placed on the region's competitor band.  Positions a product

@@ -12,7 +12,7 @@ from .sales import order_state
 
 def offer_audience(offers: DataFrame, shop_orders: DataFrame, *, days: int = 30) -> DataFrame:
     """Retailers listed on an offer plus those who ordered in one of its
-    listed districts in the ``days`` days before it starts (R18).
+    listed districts in the ``days`` days before it starts.
 
     ``offers``: ``(offer_id, start_at, retailer_ids array<bigint>,
     district_ids array<bigint>)``.  The district route is an equi-join on
@@ -36,7 +36,7 @@ RULE_LEVELS = ("brand", "cat", "product")
 
 
 def offer_rule_tables(offers: DataFrame) -> DataFrame:
-    """Flatten basket offers' rules (R17).
+    """Flatten basket offers' rules.
 
     ``offers``: ``(offer_id, start_at, end_at, rules array<struct<kind,
     level, value, min_qty, min_value>>)``.  One row per offer and rule with

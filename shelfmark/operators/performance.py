@@ -66,7 +66,7 @@ def demand_panel(order_lines: DataFrame, shop_orders: DataFrame, stock_close: Da
 def demand_benchmarks_from(panel: DataFrame, products: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                            days: int = SALES_LOOKBACK_DAYS, skip_days: int = 7, q: float = 0.8,
                            min_week_days: int = 4, min_months: int = 3) -> DataFrame:
-    """Daily, weekly and month-to-date benchmarks of units and buyers (D11).
+    """Daily, weekly and month-to-date benchmarks of units and buyers.
 
     * daily: p80, mean and deviation over in-stock days of
       ``[today - days, today - skip_days)``;
@@ -193,7 +193,7 @@ def _blend(ry: Column, rw: Column, rm: Column, wy: Column, ww: Column, wm: Colum
 def performance_status_from(bench: DataFrame, actual: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                             weights: tuple[float, float, float] = (0.2, 0.4, 0.4), cap: float = 3.0,
                             raise_above: float = 1.1, floor: float = DEFAULT_DAILY_BENCHMARK) -> DataFrame:
-    """Blend yesterday, week and month achievement into a status (D12).
+    """Blend yesterday, week and month achievement into a status.
 
     Each ratio is actual over benchmark, capped at ``cap``; the weights are
     scaled by the period's in-stock share and renormalised, and the month has
@@ -255,7 +255,7 @@ def performance_status(order_lines, shop_orders, stock_close, products, *,
 def yesterday_achievement(order_lines, shop_orders, stock_close, products, *,
                           as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Unit and buyer ratios to the daily benchmarks for SKU rows stocked at
-    both yesterday's opening and close (R3)."""
+    both yesterday's opening and close."""
     yday = as_date(as_of) - _dt.timedelta(days=1)
     panel = demand_panel(order_lines, shop_orders, stock_close, as_of=as_of)
     bench = demand_benchmarks_from(panel, products, as_of=as_of)
@@ -279,7 +279,7 @@ def _hourly_curve(f: DataFrame, keys: list[str]) -> DataFrame:
 def in_stock_share(order_lines, shop_orders, stock_close, products, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                    days: int = FEATURE_LOOKBACK_DAYS, min_units: int = 30) -> DataFrame:
     """Share of a normal day's demand that fell in today's elapsed in-stock
-    hours, per SKU row (D18).
+    hours, per SKU row.
 
     The normal day is the SKU row's own hourly curve over ``days`` (with at
     least ``min_units`` units), else its warehouse-category curve.  Today is
@@ -325,7 +325,7 @@ def turnover_target(stock_close, order_lines, shop_orders, costs, *, as_of: _dt.
                     min_value: float = 1000.0, min_doh: float = 4.0, slow_doh: float = 30.0,
                     clamp: tuple[float, float] = (7.0, 30.0), floor: float = 5.0, share: float = 0.12) -> DataFrame:
     """Daily unit target that would clear slow stock within a bounded number
-    of days (D20).
+    of days.
 
     With ``s = max(current stock, yesterday's close)`` (both positive), a
     stock value above ``min_value`` and days on hand above ``min_doh``:
@@ -363,7 +363,7 @@ def turnover_target(stock_close, order_lines, shop_orders, costs, *, as_of: _dt.
 
 def stock_health(stock_close, order_lines, shop_orders, products, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                  band_sd: float = 3.0, trend: float = 0.1) -> DataFrame:
-    """Stock-health bucket per SKU row with a summary per bucket (R13).
+    """Stock-health bucket per SKU row with a summary per bucket.
 
     Out of Stock without stock; Zero Demand for stocked rows that barely sell;
     otherwise today's projected close (sales before the current hour over the
@@ -410,7 +410,7 @@ def stock_health(stock_close, order_lines, shop_orders, products, *, as_of: _dt.
 def uth_achievement(order_lines, shop_orders, *, as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 30,
                     lag_hours: int = 4, band: float = 0.1) -> DataFrame:
     """Achievement now and ``lag_hours`` earlier against last month's hourly
-    curve, with the trend between them and discount flags (R4).
+    curve, with the trend between them and discount flags.
 
     The expected sales by an hour are the SKU row's mean daily units over
     the last ``days`` days times the share of its units sold before that

@@ -27,7 +27,7 @@ def live_packs(packs: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> Data
 
 def current_prices(price_lists: DataFrame, packs: DataFrame) -> DataFrame:
     """Basic-unit list price per cohort and product: the mean of the customised
-    rows if any, else of all positive rows (D1)."""
+    rows if any, else of all positive rows."""
     pl = price_lists.filter(F.col("price") > 0).join(
         unique_packs(packs).select("pack_id", "buc"), "pack_id"
     ).withColumn("unit", F.col("price") / F.col("buc"))
@@ -46,7 +46,7 @@ def current_prices(price_lists: DataFrame, packs: DataFrame) -> DataFrame:
 
 def current_cart_rules(price_lists: DataFrame, packs: DataFrame) -> DataFrame:
     """Cart rule per cohort and product: the basic unit's, else the smallest over
-    the product's packs (D2)."""
+    the product's packs."""
     pl = price_lists.join(unique_packs(packs).select("pack_id", "is_basic_unit"), "pack_id")
     agg = pl.groupBy("cohort_id", "product_id").agg(
         F.min(F.when(F.col("is_basic_unit"), F.col("cart_rule"))).alias("_basic"),
@@ -62,7 +62,7 @@ def current_cart_rules(price_lists: DataFrame, packs: DataFrame) -> DataFrame:
 def sellable_packs(packs, order_lines, shop_orders, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                    days: int = 60) -> DataFrame:
     """Undeleted packs; of a product's single-unit packs keep, per
-    ``is_basic_unit`` value, only the revenue leader of the last ``days`` (D3)."""
+    ``is_basic_unit`` value, only the revenue leader of the last ``days``."""
     f = valid_lines(order_lines, shop_orders, as_of=as_of, lookback_days=days + 1).filter(
         F.col("created_at") >= ts(as_of - _dt.timedelta(days=days))
     )
@@ -81,7 +81,7 @@ def sellable_packs(packs, order_lines, shop_orders, *, as_of: _dt.datetime = DEF
 
 def target_margins(targets: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """This month's brand-category targets (the latest month on or before it),
-    with the revenue-weighted category target of the region (G1, J17)."""
+    with the revenue-weighted category target of the region."""
     first = as_date(as_of).replace(day=1)
     t = targets.distinct().filter(F.col("day") <= day_lit(first))
     month = t.agg(F.max("day").alias("month"))
@@ -112,7 +112,7 @@ def target_margin_for(targets: DataFrame, *, as_of: _dt.datetime) -> tuple[DataF
 def launch_prices(stock_close, price_lists, packs, products, costs, targets, warehouses, *,
                   as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Stocked packs that are unpriced, priced at 0 or hidden in their cohort get
-    ``q(wac * buc / (1 - tm))`` (P10)."""
+    ``q(wac * buc / (1 - tm))``."""
     stocked = latest_stock(stock_close, as_of=as_of).filter(F.col("stock") > 0)
     wh = warehouses.select("warehouse_id", "cohort_id", "region")
     rows = stocked.join(wh, "warehouse_id").select("product_id", "cohort_id", "region").distinct()
@@ -137,7 +137,7 @@ def launch_prices(stock_close, price_lists, packs, products, costs, targets, war
 def under_target_repricing(order_lines, shop_orders, costs, price_actions, *,
                            as_of: _dt.datetime = DEFAULT_AS_OF, target: float = 0.06) -> DataFrame:
     """SKU rows selling today below the target margin and not yet repriced today
-    go to the target-margin price (P11)."""
+    go to the target-margin price."""
     today = as_date(as_of)
     f = valid_lines(order_lines, shop_orders, as_of=as_of, lookback_days=0)
     agg = f.groupBy(*SKU).agg(F.sum("units").alias("units"), F.sum("nmv").alias("nmv"))

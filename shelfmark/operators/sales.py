@@ -2,7 +2,7 @@
 
 Every demand, margin and audience job reads the same fact: the latest state
 of each order, its lines de-duplicated, restricted to demand channels and
-non-cancelled orders (F1).  The fact joins lines to order state on
+non-cancelled orders.  The fact joins lines to order state on
 ``order_id``; that key is never skewed, unlike ``product_id``.
 """
 
@@ -128,7 +128,7 @@ def clean_sales_fact(
     as_of: _dt.datetime = DEFAULT_AS_OF,
     lookback_days: int = SALES_LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Validated, de-duplicated sales lines (F1)."""
+    """Validated, de-duplicated sales lines."""
     return valid_lines(order_lines, shop_orders, as_of=as_of, lookback_days=lookback_days).select(
         *FACT_COLUMNS
     )
@@ -199,7 +199,7 @@ def with_unit_cost(
     name: str = "unit_cost",
 ) -> DataFrame:
     """Attach the product's ``wac_p`` valid at ``t_col`` (half-open; 0 when no
-    row matches or the cost is NULL) and ``cogs = units * unit_cost`` (J3)."""
+    row matches or the cost is NULL) and ``cogs = units * unit_cost``."""
     looked = interval_lookup(sales, cost_intervals(costs), "product_id", t_col, ["wac_p"], lo_day, hi_day)
     return looked.withColumn(name, F.coalesce(F.col("wac_p"), F.lit(0.0))).drop("wac_p").withColumn(
         "cogs", F.col("units") * F.col(name)
@@ -225,7 +225,7 @@ def cost_at_sale(
 
 
 def aggregate_daily(costed: DataFrame) -> DataFrame:
-    """Daily totals per SKU row from costed sales lines (A1)."""
+    """Daily totals per SKU row from costed sales lines."""
     return (
         costed.groupBy("day", "product_id", "warehouse_id")
         .agg(
@@ -268,7 +268,7 @@ def _sku_totals(fact: DataFrame) -> DataFrame:
 
 
 def uth_sales(order_lines: DataFrame, shop_orders: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Today's sales per SKU row before the current hour (D15)."""
+    """Today's sales per SKU row before the current hour."""
     h = hour_start(as_of)
     fact = valid_lines(order_lines, shop_orders, as_of=h, lookback_days=0)
     return _sku_totals(fact.filter(F.col("day") == day_lit(as_of)))
@@ -277,7 +277,7 @@ def uth_sales(order_lines: DataFrame, shop_orders: DataFrame, *, as_of: _dt.date
 def last_hour_sales(
     order_lines: DataFrame, shop_orders: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Sales per SKU row in the previous full hour of today; empty at hour 0 (D16)."""
+    """Sales per SKU row in the previous full hour of today; empty at hour 0."""
     h = hour_start(as_of)
     fact = valid_lines(order_lines, shop_orders, as_of=h, lookback_days=0)
     fact = fact.filter(
@@ -289,7 +289,7 @@ def last_hour_sales(
 def realised_discount(
     order_lines: DataFrame, shop_orders: DataFrame, costs: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Discount given over revenue since yesterday, with net price and margin (G10)."""
+    """Discount given over revenue since yesterday, with net price and margin."""
     fact = valid_lines(order_lines, shop_orders, as_of=as_of, lookback_days=1)
     lo = as_date(as_of) - _dt.timedelta(days=1)
     costed = with_unit_cost(fact, costs, lo_day=lo, hi_day=as_date(as_of))
@@ -317,7 +317,7 @@ def order_economics(
     end: _dt.datetime,
 ) -> DataFrame:
     """Line extract of a period with the order discount spread by line value and
-    the cost valid at delivery time (cost = revenue without one) (R16)."""
+    the cost valid at delivery time (cost = revenue without one)."""
     fact = valid_lines(
         order_lines, shop_orders, as_of=None, lookback_days=None, start=start, end=end,
         with_order=("discount", "delivered_at"),

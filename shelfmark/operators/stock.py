@@ -47,8 +47,8 @@ def latest_stock(stock_close: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF)
 
 
 def sales_stock_panel_from(daily: DataFrame, closes: DataFrame) -> DataFrame:
-    """Full outer join of daily sales and daily closes (J2) with the opening
-    stock (the previous close row) and the in-stock flag (W3)."""
+    """Full outer join of daily sales and daily closes with the opening
+    stock (the previous close row) and the in-stock flag."""
     s = daily.select(*SKU, "day", "units", "nmv")
     c = closes.select(*SKU, "day", "close", F.lit(True).alias("_has_close"))
     p = s.join(c, [*SKU, "day"], "full")
@@ -91,7 +91,7 @@ def period_totals(
     *, as_of: _dt.datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Yesterday, last-7-day and month-to-date units and revenue per SKU row,
-    with in-stock days of the last week, in one conditional pass (A2)."""
+    with in-stock days of the last week, in one conditional pass."""
     today = as_date(as_of)
     lo = today - _dt.timedelta(days=30)
     month_start = today.replace(day=1)
@@ -118,7 +118,7 @@ def period_totals(
 
 
 def out_of_stock_yesterday(stock_close: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """SKU rows whose closes of the last two days are both present and 0 (D7)."""
+    """SKU rows whose closes of the last two days are both present and 0."""
     today = as_date(as_of)
     c = daily_close(stock_close, lo_day=today - _dt.timedelta(days=2), hi_day=today)
     return (
@@ -135,7 +135,7 @@ def zero_demand_skus(
     min_days_since: int = 10, max_sale_share: float = 0.3,
 ) -> DataFrame:
     """Stocked SKU rows of active products restocked more than ``min_days_since``
-    days ago that sold on at most ``max_sale_share`` of the days since (D6)."""
+    days ago that sold on at most ``max_sale_share`` of the days since."""
     today = as_date(as_of)
     lo = today - _dt.timedelta(days=days)
     c = daily_close(stock_close, lo_day=lo, hi_day=today)
@@ -173,7 +173,7 @@ def zero_demand_skus(
 
 
 def running_rate_from(panel: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
-    """Expected daily units per SKU row from in-stock days (D4).
+    """Expected daily units per SKU row from in-stock days.
 
     Days closing with stock in the last ``days`` are the sample.  With at
     least three of them in the last week, only those are used with a
@@ -220,7 +220,7 @@ def running_rate(order_lines, shop_orders, costs, stock_close, *, as_of: _dt.dat
 
 
 def days_on_hand_from(stock: DataFrame, rate: DataFrame) -> DataFrame:
-    """``stock / rate``; 0 without stock; otherwise 999 without a rate (D5)."""
+    """``stock / rate``; 0 without stock; otherwise 999 without a rate."""
     j = stock.select(*SKU, "stock").join(rate.select(*SKU, "in_stock_rr"), SKU, "left")
     doh = (
         F.when(F.coalesce(F.col("stock"), F.lit(0)) <= 0, F.lit(0.0))
@@ -240,7 +240,7 @@ def min_selling_qty(
     *, as_of: _dt.datetime = DEFAULT_AS_OF, min_share: float = 0.05,
 ) -> DataFrame:
     """Smallest pack carrying more than ``min_share`` of a SKU row's 120-day
-    revenue, and whether current stock is positive but below it (D10)."""
+    revenue, and whether current stock is positive but below it."""
     f = valid_lines(order_lines, shop_orders, as_of=as_of, lookback_days=FEATURE_LOOKBACK_DAYS)
     per_pack = f.groupBy(*SKU, "pack_id").agg(F.sum("nmv").alias("nmv"), F.min("buc").alias("buc"))
     w = Window.partitionBy(*SKU)
@@ -266,7 +266,7 @@ def warehouse_turnover(
     order_lines: DataFrame, shop_orders: DataFrame, stock_close: DataFrame,
     *, day: _dt.date = _dt.date(2026, 6, 29),
 ) -> DataFrame:
-    """Opening stock over units sold per warehouse, for a day and month to date (R1)."""
+    """Opening stock over units sold per warehouse, for a day and month to date."""
     month_start = day.replace(day=1)
     as_of = _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time())
     closes = daily_close(stock_close, lo_day=month_start - _dt.timedelta(days=1), hi_day=day)
@@ -303,7 +303,7 @@ def brand_turnover(
     order_lines: DataFrame, shop_orders: DataFrame, stock_close: DataFrame, products: DataFrame,
     costs: DataFrame, *, day: _dt.date = _dt.date(2026, 6, 29), top: int = 50,
 ) -> DataFrame:
-    """Stock turnover of the ``top`` category-brand pairs by stock value (R2)."""
+    """Stock turnover of the ``top`` category-brand pairs by stock value."""
     start = _dt.datetime.combine(day, _dt.time())
     closes = daily_close(stock_close, lo_day=day - _dt.timedelta(days=1), hi_day=day)
     wac = cost_as_of(costs, as_of=start).select("product_id", "wac_p")

@@ -53,7 +53,7 @@ LOG_COLUMNS = ["source", "created_at", "product_id", "warehouse_id", "cohort_id"
 
 
 def daily_feature_snapshot(t: Tables, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The wide feature table per SKU row (D23).
+    """The wide feature table per SKU row.
 
     Rows: SKU rows with stock now or revenue in 120 days (an equi-union of the
     two, never a catalog x warehouse grid).  Columns: stock, running rate and
@@ -146,7 +146,7 @@ def _ladder_quantile(arr: Column, p: float) -> Column:
 
 def daily_price_reset_from(snapshot: DataFrame, signals: DataFrame | None = None, *,
                            as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Morning price and cart decision per SKU row (P2, P3), guarded (P9).
+    """Morning price and cart decision per SKU row, guarded.
 
     1. No stock: the ladder's p25, p50 or p75 for class A, B or C.
     2. Zero demand: -2 steps when yesterday was below track, hold when above,
@@ -273,7 +273,7 @@ def _pace_inputs(t: Tables, as_of: _dt.datetime) -> tuple[DataFrame, DataFrame,
 def periodic_actions_from(snapshot: DataFrame, uth: DataFrame, share: DataFrame, iss: DataFrame, qf: DataFrame,
                           moves: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF, max_raises: int = 3,
                           max_cuts: int = 3, slow_doh: float = 30.0, min_value: float = 200.0) -> DataFrame:
-    """Midday and evening decisions (P5, P6, P7) within daily caps (P4).
+    """Midday and evening decisions within daily caps.
 
     Pace: with ``s = min(typical pre-hour share, in-stock share)`` the unit
     target is ``max(p80 * quarter * s, 4)`` and the buyer target
@@ -364,7 +364,7 @@ def hourly_repricing_from(snapshot: DataFrame, uth: DataFrame, last_hour: DataFr
                           cost_now: DataFrame, cost_morning: DataFrame, moves: DataFrame, *,
                           as_of: _dt.datetime = DEFAULT_AS_OF, cost_rise: float = 0.005, max_raises: int = 3,
                           slow_doh: float = 30.0) -> DataFrame:
-    """Hourly raises (P8).
+    """Hourly raises.
 
     Triggers: the cost rose more than 0.5% since the morning (the price is
     lifted to at least the lowest margin tier over the new cost); UTH and

@@ -13,7 +13,7 @@ from .schemas import SCHEMAS
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one extract with its declared schema (IO1)."""
+    """Read one extract with its declared schema."""
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}")
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
