@@ -459,8 +459,7 @@ def robust_market_band(scraped_listings: DataFrame, *, as_of: _dt.datetime = DEF
 
 def consensus_band(scraped_listings: DataFrame, costs: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                    min_coverage: int = 2, sigma: float = 10.0) -> DataFrame:
-    """One margin band per product and region from every competitor source
-   .
+    """One margin band per product and region from every competitor source.
 
     Each source contributes its latest in-band prices; a source covers a
     product-region when it has at least one price.  With ``min_coverage``
