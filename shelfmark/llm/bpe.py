@@ -28,7 +28,7 @@ PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 TWO_SPACES = re.compile(r"\s\s")
-CACHED_WORDS = 400_000   # encoded words that a Python worker remembers
+CACHED_WORDS = 300_000   # encoded words that a Python worker remembers
 
 
 def byte_letters() -> dict[str, int]:

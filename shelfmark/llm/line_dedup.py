@@ -131,22 +131,27 @@ def by_key(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[li
         yield held
 
 
-def plausible(size: np.ndarray, place: np.ndarray, sketch: np.ndarray) -> np.ndarray:
-    """Which lines of one rare word have a partner that may match: sizes,
-    places of the word and the words' parity sketches allow the overlap."""
-    found = np.zeros(len(size), dtype=bool)
-    order = np.argsort(size, kind="stable")
-    size, place, sketch = size[order], place[order], sketch[order]
-    for i in range(0, len(size), 512):
-        j = int(np.searchsorted(size, size[min(i + 511, len(size) - 1)] / SIMILARITY + 1e-9, "right"))
-        a, b = slice(i, i + 512), slice(i, j)
-        total = size[a, None] + size[None, b]
+def plausible(word: np.ndarray, place: np.ndarray, size: np.ndarray, even: np.ndarray, odd: np.ndarray) -> np.ndarray:
+    """Which lines have a partner with the same rare word that may match: sizes,
+    places of the word and parity sketches of the words allow the overlap.
+
+    Rows are sorted by word and size. All are compared with their next
+    neighbour, then with the one after it, as long as word and size permit.
+    """
+    found = np.zeros(len(word), dtype=bool)
+    left, step = np.arange(len(word)), 1
+    while len(left):
+        left = left[left + step < len(word)]
+        right = left + step
+        near = (word[right] == word[left]) & (size[right] * SIMILARITY <= size[left] + 1e-9)
+        left, right = left[near], right[near]
+        total = size[left] + size[right]
         need = np.ceil(total * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
-        most = 1 + np.minimum((size - place)[a, None], (size - place)[None, b]) - 1
-        ok = (most >= need) & (np.bitwise_count(sketch[a, None] ^ sketch[None, b]) <= total - 2 * need)
-        ok[np.arange(min(512, len(size) - i)), np.arange(min(512, len(size) - i))] = False
-        found[order[a]] |= ok.any(axis=1)
-        found[order[b]] |= ok.any(axis=0)
+        most = np.minimum(size[left] - place[left], size[right] - place[right])
+        apart = np.bitwise_count(even[left] ^ even[right]).astype(np.int64) + np.bitwise_count(odd[left] ^ odd[right])
+        ok = (most >= need) & (apart <= total - 2 * need)
+        found[left[ok]] = found[right[ok]] = True
+        step += 1
     return found
 
 
@@ -154,21 +159,19 @@ def matching_lines(texts: DataFrame, rarity: np.ndarray, lines: DataFrame) -> Da
     """(key) of the lines whose first occurrence has an earlier match.
 
     ``lines`` has one row for each distinct line: key, doc_id and line of its
-    first occurrence, size, sketch and its rarest words.
+    first occurrence, size, two parity sketches (of the words' low bits) and its
+    rarest words.
     """
     spark = texts.sparkSession
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for word, place, size, sketch, key in by_key(batches, ["word", "place", "size", "sketch", "key"]):
-            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            ends = np.append(starts[1:], len(word))
-            keys = [key[s:e][plausible(size[s:e], place[s:e], sketch[s:e].view(np.uint64))] for s, e in zip(starts, ends) if e - s > 1]
-            if keys:
-                yield pa.record_batch([pa.array(np.unique(np.concatenate(keys)))], names=["key"])
-
-    meet = lines.select("key", "size", "sketch", F.posexplode("rarest").alias("place", "word"))
+        for word, place, size, even, odd, key in by_key(batches, ["word", "place", "size", "even", "odd", "key"]):
+            found = plausible(word, place, size, even.view(np.uint64), odd.view(np.uint64))
+            yield pa.record_batch([pa.array(word[found]), pa.array(key[found])], names=["word", "key"])
+
+    meet = lines.select("key", "size", "even", "odd", F.posexplode("rarest").alias("place", "word"))
     maybe = reliable_checkpoint(
-        meet.repartition("word").sortWithinPartitions("word").mapInArrow(filtered, "key long").distinct())
+        meet.repartition("word").sortWithinPartitions("word", "size").mapInArrow(filtered, "word int, key long").distinct())
 
     # The sieve has a fixed size; lines that slip through it are dropped by the join.
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,8 +198,8 @@ def matching_lines(texts: DataFrame, rarity: np.ndarray, lines: DataFrame) -> Da
             yield pa.record_batch([pa.array(key[rows].view(np.int64)), sets], names=["set_key", "words"]).take(pa.array(once))
 
     sets = texts.mapInArrow(read_again, "set_key long, words array<bigint>").dropDuplicates(["set_key"])
-    chosen = lines.join(maybe, "key").join(sets, F.col("key") == F.col("set_key")).select(
-        F.explode("rarest").alias("word"), "doc_id", "line", "key", "words")
+    chosen = lines.select("key", "doc_id", "line").join(maybe, "key").join(sets, F.col("key") == F.col("set_key")).select(
+        "word", "doc_id", "line", "key", "words")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, before, gone = None, [], set()
@@ -231,16 +234,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             size = np.bincount(line)
             starts = np.cumsum(size) - size
             first = np.arange(len(line)) - starts[line] < np.where(size >= 4, prefix_length(size), 0)[line]
-            sketch = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), starts)
+            bit = np.uint64(1) << (words & np.uint64(63))
+            upper = words >> np.uint64(6) & np.uint64(1)      # which of the two sketches a word belongs to
+            sketches = [pa.array(np.bitwise_xor.reduceat(bit * (upper == side), starts).view(np.int64)) for side in (0, 1)]
+            first &= words >> np.uint64(56) > 0      # a word that occurs once meets no other line
             ends = np.concatenate([[0], np.cumsum(np.bincount(line[first], minlength=len(size)))])
-            rarest = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[first].view(np.int64)))
+            rarest = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[first].astype(np.uint32).view(np.int32)))
             yield pa.record_batch(
-                [ids, pa.array(number), pa.array(key.view(np.int64)), pa.array(size), pa.array(sketch.view(np.int64)), rarest],
-                names=["doc_id", "line", "key", "size", "sketch", "rarest"])
+                [ids, pa.array(number, pa.int32()), pa.array(key.view(np.int64)), pa.array(size, pa.int32()), *sketches, rarest],
+                names=["doc_id", "line", "key", "size", "even", "odd", "rarest"])
 
     every = reliable_checkpoint(texts.mapInArrow(
-        signatures, "doc_id long, line long, key long, size long, sketch long, rarest array<bigint>"))
-    first = every.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "sketch", "rarest")).alias("s")).select("key", "s.*")
+        signatures, "doc_id long, line int, key long, size int, even long, odd long, rarest array<int>"))
+    first = every.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "even", "odd", "rarest")).alias("s")).select("key", "s.*")
     first = reliable_checkpoint(first)
     later = matching_lines(texts, rarity, first).select(F.col("key").alias("gone"))
     marks = first.join(later, F.col("key") == F.col("gone"), "left").select(
@@ -261,8 +267,8 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     """
     repeats = repeated_lines(docs).withColumnRenamed("doc_id", "of_doc").withColumnRenamed("lines", "gone_lines")
     split = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(split).cast("long") - 1), "gone_lines")
-    clean = let(split, lambda x: F.array_join(F.transform(kept, lambda i: F.get(x, i.cast("int"))), "\n"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "gone_lines")
+    clean = let(split, lambda x: F.array_join(F.transform(kept, lambda i: F.get(x, i)), "\n"))
     joined = docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left")
     return joined.select(
         *(F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(clean).alias("text") if c == "text" else F.col(c) for c in docs.columns),

@@ -117,7 +117,10 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELL
         .groupBy("doc_id").agg(F.min("quality").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     )
-    known = docs.select("doc_id", "text").join(chosen.withColumnRenamed("doc_id", "labelled_id"), F.col("doc_id") == F.col("labelled_id"))
+    # The chosen ids are few by their bound. The text is tied to the label, so that only labelled texts are measured.
+    known = docs.select("doc_id", "text").join(
+        F.broadcast(chosen.withColumnRenamed("doc_id", "labelled_id")), F.col("doc_id") == F.col("labelled_id")
+    ).withColumn("text", F.when(F.col("quality") >= 0, F.col("text")))
     stats = measure(known).filter(~base_failed()).select("row.doc_id", "row.quality", *STATISTICS).persist()
     try:
         cuts = [i / BINS for i in range(1, BINS)]
