@@ -384,15 +384,13 @@ def market_signals(scraped_listings: DataFrame, *, as_of: _dt.datetime = DEFAULT
     latest = d.groupBy(*key).agg(F.max_by(F.struct(*[c for c in d.columns if c not in key]), "day").alias("r")).select(*key, "r.*")
     latest = latest.filter(F.col("points") >= min_points)
     p, s7, s14, s30 = F.col("price"), F.col("sma7"), F.col("sma14"), F.col("sma30")
+    # The week's drift from the month, in units of the usual daily spread (0.5% of the price at least).
+    drift = (s7 - s30) / F.greatest(F.coalesce(F.col("_sd"), F.lit(0.0)), 0.005 * s30)
+    size = F.when(F.abs(drift) >= 1.0, "Strong ").when(F.abs(drift) >= 0.4, "").otherwise("Weak ")
     trend = (
         F.when(F.col("points") < 7, "Insufficient Data")
-        .when((p > s7) & (s7 > s14) & (s14 > s30), "Strong Uptrend")
-        .when((s7 > s30) & (p > s14), "Uptrend")
-        .when((p < s7) & (s7 < s14) & (s14 < s30), "Strong Downtrend")
-        .when((s7 < s30) & (p < s14), "Downtrend")
-        .when(s7 > s30, "Weak Uptrend")
-        .when(s7 < s30, "Weak Downtrend")
-        .otherwise("Sideways")
+        .when(F.abs(drift) < 0.1, "Sideways")
+        .otherwise(F.concat(size, F.when(drift > 0, "Uptrend").otherwise("Downtrend")))
     )
     change7 = div(p - F.col("_prev7"), F.col("_prev7"))
     momentum = (
@@ -415,14 +413,15 @@ def market_signals(scraped_listings: DataFrame, *, as_of: _dt.datetime = DEFAULT
 
 def mad_keep(df: DataFrame, keys: list[str], col: str, k: float = 3.0) -> DataFrame:
     """Keep rows within ``k`` scaled median absolute deviations of their group's
-    median.  Two small aggregates joined back on the group key; a group
-    whose MAD is 0 keeps only values equal to its median."""
-    med = df.groupBy(*keys).agg(F.median(col).alias("_med"))
+    median.  Two small aggregates joined back on the group key.  A group of under
+    three values, or whose deviation is 0 because most values are equal, has no
+    scale to judge by and keeps all its rows."""
+    med = df.groupBy(*keys).agg(F.median(col).alias("_med"), F.count(col).alias("_n"))
     d = df.join(med, keys)
     mad = d.groupBy(*keys).agg(F.median(F.abs(F.col(col) - F.col("_med"))).alias("_mad"))
     d = d.join(mad, keys)
     keep = F.abs(F.col(col) - F.col("_med")) <= F.lit(k) * F.lit(1.4826) * F.col("_mad")
-    return d.filter(keep).drop("_med", "_mad")
+    return d.filter(keep | (F.col("_mad") == 0) | (F.col("_n") < 3)).drop("_med", "_mad", "_n")
 
 
 def robust_market_band(scraped_listings: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 30,
@@ -498,8 +497,8 @@ def consensus_band(scraped_listings: DataFrame, costs: DataFrame, *, as_of: _dt.
 
 def revenue_by_position(order_lines, shop_orders, scraped_listings, costs, products, warehouses, *,
                         as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 30, cap: float = 5.0) -> DataFrame:
-    """Mean daily revenue of each product at each market position over
-    ``days``.
+    """Mean daily revenue of each product at each market position over the
+    ``days`` full days before today.
 
     Each day's realised unit price (revenue over units, per product and
     region) is placed on the region's competitor band.  Positions a product
@@ -511,7 +510,7 @@ def revenue_by_position(order_lines, shop_orders, scraped_listings, costs, produ
     today = as_date(as_of)
     bands = competitor_price_bands(scraped_listings, costs, as_of=as_of)
     daily = daily_sku_sales(order_lines, shop_orders, costs, as_of=as_of, lookback_days=days).filter(
-        F.col("day") >= day_lit(today - _dt.timedelta(days=days))
+        (F.col("day") >= day_lit(today - _dt.timedelta(days=days))) & (F.col("day") < day_lit(today))
     ).join(F.broadcast(warehouses.select("warehouse_id", "region")), "warehouse_id")
     d = daily.groupBy("product_id", "region", "day").agg(F.sum("nmv").alias("nmv"), F.sum("units").alias("units"))
     d = d.join(bands, ["product_id", "region"]).withColumn("position", position_of(div(F.col("nmv"), F.col("units"))))

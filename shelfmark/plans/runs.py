@@ -11,8 +11,8 @@
   and fast selling outside cooldowns.
 
 Decisions come back as rows shaped like the action log, so a run's output
-can be appended to the log it reads.  Writers overwrite the ``(source,
-day)`` partition they produce, so a rerun of a run replaces its own rows.
+can be appended to the log it reads.  Writers overwrite the partition of
+their source, day and run time, so a rerun of a run replaces its own rows.
 Intermediate tables that several consumers read are cut from their lineage
 with a reliable checkpoint in the shared checkpoint folder.
 """
@@ -95,10 +95,13 @@ def daily_feature_snapshot(t: Tables, *, as_of: _dt.datetime = DEFAULT_AS_OF) ->
          .join(doh, SKU, "left").join(recent, SKU, "left")
          .join(bench.select(*SKU, "bench_units", "bench_retailers", "sd_units", "bench_source"), SKU, "left")
          .join(status.select(*SKU, "status", "yesterday_status", "retailers_status", "units_blend", "is_high",
-                             "is_star"), SKU, "left")
+                             "is_star"), SKU, "left"))
+    # Stored in groups: one plan with all joins holds a sort for each of them in one task.
+    s = (reliable_checkpoint(s)
          .join(zero, SKU, "left").join(oos, SKU, "left").join(abc, SKU, "left").join(msq, SKU, "left")
          .join(prices, ["cohort_id", "product_id"], "left").join(carts, ["cohort_id", "product_id"], "left")
-         .join(pct, ["cohort_id", "product_id"], "left").join(wac, "product_id", "left")
+         .join(pct, ["cohort_id", "product_id"], "left").join(wac, "product_id", "left"))
+    s = (reliable_checkpoint(s)
          .join(tiers.select(*SKU, "margin_tiers", "tier_source"), SKU, "left")
          .join(ladders.select(*SKU, "price_tiers", "ladder_source"), SKU, "left")
          .join(brand_tm, ["region", "brand", "cat"], "left").join(cat_tm, ["region", "cat"], "left"))
@@ -140,8 +143,10 @@ def write_snapshot(snapshot: DataFrame, path: str) -> None:
 
 
 def _ladder_quantile(arr: Column, p: float) -> Column:
-    n = F.size(arr)
-    return F.try_element_at(arr, F.ceil((n - 1) * F.lit(p)).cast("int") + 1)
+    """The ``p`` quantile of a sorted ladder, between two entries where it falls there."""
+    at = (F.size(arr) - 1) * F.lit(p)
+    low, high = F.get(arr, F.floor(at).cast("int")), F.get(arr, F.ceil(at).cast("int"))
+    return low + (high - low) * (at - F.floor(at))
 
 
 def daily_price_reset_from(snapshot: DataFrame, signals: DataFrame | None = None, *,
@@ -186,7 +191,7 @@ def daily_price_reset_from(snapshot: DataFrame, signals: DataFrame | None = None
     cur = F.coalesce(F.col("price"), q)
     moved = step_price(cur, lad, steps.cast("int"), F.col("wac"), F.col("tm"), min_gap=0.25)
     new = F.when(no_stock & (F.size(lad) > 0), q).otherwise(moved)
-    d = s.withColumn("_branch", branch).withColumn("_steps", steps).withColumn("new_price", new)
+    d = reliable_checkpoint(s.withColumn("_branch", branch).withColumn("_steps", steps).withColumn("new_price", new))
     carts = daily_cart_reset_from(
         d.select(*SKU, "cohort_id", "stock", "in_stock_rr", "doh", "status", "yesterday_status"),
         d.select("cohort_id", "product_id", "p50", "p95", "layer_1").dropDuplicates(["cohort_id", "product_id"]))
@@ -213,14 +218,16 @@ def daily_price_reset(t: Tables, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> Data
 def write_run(decisions: DataFrame, t: Tables, path: str, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> None:
     """Log a run's decisions and publish its cohort price list.
 
-    The log is partitioned by ``(source, day)`` and a rerun overwrites only
-    its own partition; the price list goes one folder per cohort."""
+    The log is partitioned by source, day and run time, so every run of a day
+    stays and a rerun replaces only itself; the price list goes one folder per
+    cohort."""
     spark = decisions.sparkSession
-    log = decisions.select(*LOG_COLUMNS).withColumn("day", F.to_date("created_at"))
+    log = decisions.select(*LOG_COLUMNS).withColumn("day", F.to_date("created_at")).withColumn(
+        "run_at", F.date_format("created_at", "HHmm"))
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        log.write.mode("overwrite").partitionBy("source", "day").parquet(f"{path}/action_log")
+        log.write.mode("overwrite").partitionBy("source", "day", "run_at").parquet(f"{path}/action_log")
         changed = decisions.filter(F.col("new_price").isNotNull() & ~F.col("new_price").eqNullSafe(F.col("current_price")))
         plist = cohort_price_list_from(changed, t.stock_close, t.packs, t.warehouses, as_of=as_of)
         plist.write.mode("overwrite").partitionBy("cohort_id").parquet(f"{path}/price_list")
@@ -301,7 +308,7 @@ def periodic_actions_from(snapshot: DataFrame, uth: DataFrame, share: DataFrame,
     tried = F.coalesce(F.col("sku_discount_tried"), F.lit(False)) | F.coalesce(F.col("qd_tried"), F.lit(False))
     value = F.col("stock") * F.coalesce(F.col("wac"), F.lit(0.0))
     slow = (F.col("doh") > slow_doh) & (F.col("doh") < DOH_NO_RATE) & (value > min_value) & ~F.col("oos_yesterday")
-    branch = (F.when(F.col("below_min_stock"), "unsellable")
+    branch = (F.when(F.col("below_min_stock") | (F.col("stock") <= 0), "unsellable")
               .when(F.col("zero_demand") & (F.col("stock") > 0), "zero_demand")
               .when(slow, "slow_stock")
               .when((F.col("doh") <= 1) & (F.coalesce(F.col("uth_units"), F.lit(0)) > 0), "low_stock")
