@@ -94,7 +94,9 @@ def draw_blocks(targets: DataFrame, seed: int = SEED) -> DataFrame:
     shards = F.greatest(F.ceil(F.sum("draws").over(Window.partitionBy()) / SHARD_SLOTS), F.lit(1))
     rows = t.withColumn("shards", shards).filter("draws > 0").withColumn(
         "first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("draws") - 1, F.lit(DRAWS_PER_ROW).cast("long"))))
-    n = rows.repartition("source", "first").withColumn(
+    # A fixed number of partitions: the few rows grow a thousandfold after they are dealt out.
+    partitions = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = rows.repartition(partitions, "source", "first").withColumn(
         "draw", F.explode(F.sequence("first", F.least(F.col("first") + DRAWS_PER_ROW, F.col("draws")) - 1)))
     turn = F.floor(F.col("draw") / F.col("blocks"))
     return n.select(
@@ -112,6 +114,7 @@ def taken_spans(placed: DataFrame, slots: DataFrame) -> DataFrame:
     pieces = placed.filter("size > 0").select("source", "start", "size", F.explode(
         F.sequence(F.floor(start / BLOCK_WORDS), F.floor((start + size - 1) / BLOCK_WORDS))).alias("piece"))
     times = slots.groupBy("source", "block").agg(F.count("*").alias("times")).withColumnRenamed("source", "from_source")
+    times = times.hint("merge")   # grows with the corpus, so it is never broadcast
     begin = F.greatest(F.col("piece") * BLOCK_WORDS, start)
     end = F.least((F.col("piece") + 1) * BLOCK_WORDS, start + size)
     return pieces.join(
@@ -121,7 +124,7 @@ def taken_spans(placed: DataFrame, slots: DataFrame) -> DataFrame:
 
 def on_row(spans: DataFrame) -> tuple[DataFrame, Column]:
     """``spans`` renamed for a join with packed rows, and the condition."""
-    other = spans.withColumnRenamed("source", "span_source").withColumnRenamed("start", "span_start")
+    other = spans.withColumnRenamed("source", "span_source").withColumnRenamed("start", "span_start").hint("merge")
     return other, F.col("source").eqNullSafe(F.col("span_source")) & (F.col("start") == F.col("span_start")) & (F.col("size") > 0)
 
 
