@@ -32,6 +32,8 @@ KINDS = {
     "person": rf"\b(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
+# Every pattern above needs one of these; texts without them are passed over quickly.
+NEEDED = rf"[@\d=:]|AKIA|ASIA|(?:{MALE}|{FEMALE})\.? \p{{Lu}}"
 # The part of an entity that stays: labels, titles and prefixes that name its kind.
 FIXED = {
     "secret": r"^(?i:password|passwd|token|secret|api_?key)\s*[=:]\s*[\"']?",
@@ -169,7 +171,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     rows come back repeated.
     """
     value = F.col("value")
-    found = docs.filter(F.col("text").rlike(r"[@\d]|\p{Lu}\p{Ll}+\.? \p{Lu}")).select(
+    found = docs.filter(F.col("text").rlike(NEEDED)).select(
         F.xxhash64("text").alias("of_text"), F.length("text").alias("of_length"),
         F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("i", "value"),
     ).distinct().withColumn("kind", kind_of(value)).withColumn("fixed", fixed_part(F.col("kind"), value)).withColumn(
