@@ -21,6 +21,7 @@ from shelfmark.session import reliable_checkpoint
 
 SIMILARITY = 0.8
 RARITY_BITS = 22         # words are counted in so many hash buckets (log2)
+BLOCK = 1 << 14          # buckets that travel as one row
 SIEVE_BITS = 27          # bits (log2) of the sieve that finds lines again
 CHUNK_BYTES = 1 << 20    # text hashed at once
 BASE = 0x9E3779B97F4A7C15
@@ -86,8 +87,10 @@ def word_sets(line: np.ndarray, words: np.ndarray, rarity: np.ndarray) -> tuple[
     number starts with its rarity class, so numbers order all lines alike."""
     common = rarity[(words & np.uint64(len(rarity) - 1)).astype(np.int64)].astype(np.uint64)
     words = common << np.uint64(56) | words >> np.uint64(8)
-    order = np.argsort(words, kind="stable")
-    order = order[np.argsort(line[order], kind="stable")]
+    order = np.argsort(words)
+    by_line = line[order].astype(np.uint64) << np.uint64(32) | np.arange(len(order), dtype=np.uint64)
+    by_line.sort()
+    order = order[(by_line & np.uint64(0xFFFFFFFF)).astype(np.int64)]
     line, words = line[order], words[order]
     new = np.ones(len(line), dtype=bool)
     new[1:] = (line[1:] != line[:-1]) | (words[1:] != words[:-1])
@@ -99,31 +102,47 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
     each of a fixed number of hash buckets."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << RARITY_BITS, dtype=np.int64)
+        counts, held, n = np.zeros(1 << RARITY_BITS, dtype=np.int64), [], 0
         for *_, words in scan(batches):
-            counts += np.bincount((words & np.uint64(len(counts) - 1)).astype(np.int64), minlength=len(counts))
-        used = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(used, pa.int32()), pa.array(counts[used])], names=["bucket", "n"])
+            held.append((words & np.uint64(len(counts) - 1)).astype(np.int32))
+            n += len(words)
+            if n > len(counts):
+                counts += np.bincount(np.concatenate(held), minlength=len(counts))
+                held, n = [], 0
+        if held:
+            counts += np.bincount(np.concatenate(held), minlength=len(counts))
+        blocks = counts.reshape(-1, BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.record_batch([pa.array(used, pa.int32()), pa.array([blocks[i].tobytes() for i in used], pa.binary())], names=["block", "counts"])
+
+    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for b in batches:
+            for block, counts in zip(b["block"].to_pylist(), b["counts"]):
+                total[block] = total.get(block, 0) + np.frombuffer(counts.as_buffer(), dtype=np.int64)
+        level = [np.minimum(np.log2(np.maximum(c, 1)) * 2, 63).astype(np.uint8).tobytes() for c in total.values()]
+        yield pa.record_batch([pa.array(list(total), pa.int32()), pa.array(level, pa.binary())], names=["block", "level"])
 
-    found = texts.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(
-        F.floor(F.log2(F.sum("n")) * 2).cast("byte").alias("level")).toArrow()
-    rarity = np.zeros(1 << RARITY_BITS, dtype=np.uint8)
-    rarity[found["bucket"].to_numpy()] = np.minimum(found["level"].to_numpy(), 63)
-    return rarity
+    found = texts.mapInArrow(count, "block int, counts binary").repartition("block").mapInArrow(levels, "block int, level binary").toArrow()
+    rarity = np.zeros(((1 << RARITY_BITS) // BLOCK, BLOCK), dtype=np.uint8)
+    for block, level in zip(found["block"].to_pylist(), found["level"].to_pylist()):
+        rarity[block] = np.frombuffer(level, dtype=np.uint8)
+    return rarity.reshape(-1)
 
 
 def prefix_length(size: np.ndarray) -> np.ndarray:
     return size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
 
 
-def by_key(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[list[np.ndarray]]:
-    """Columns of sorted batches, cut so that no value of the first one is split."""
+def by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Columns of batches sorted by their first one, cut so that no word (its
+    upper half) is split."""
     held: list[np.ndarray] | None = None
     for b in batches:
-        now = [b[c].to_numpy(zero_copy_only=False) for c in columns]
+        now = [c.to_numpy(zero_copy_only=False) for c in b.columns]
         held = now if held is None else [np.concatenate(p) for p in zip(held, now)]
         if len(held[0]):
-            at = int(np.searchsorted(held[0], held[0][-1], "left"))
+            at = int(np.searchsorted(held[0], held[0][-1] >> 32 << 32, "left"))
             if at:
                 yield [c[:at] for c in held]
                 held = [c[at:] for c in held]
@@ -164,19 +183,26 @@ def matching_lines(texts: DataFrame, rarity: np.ndarray, lines: DataFrame) -> Da
     """
     spark = texts.sparkSession
 
+    # Two numbers share a long: word and size, and half a key and the word's place.
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for word, place, size, even, odd, key in by_key(batches, ["word", "place", "size", "even", "odd", "key"]):
-            found = plausible(word, place, size, even.view(np.uint64), odd.view(np.uint64))
-            yield pa.record_batch([pa.array(word[found]), pa.array(key[found])], names=["word", "key"])
+        low = 0xFFFFFFFF
+        for word_size, half_place, even, odd in by_word(batches):
+            word = word_size >> 32
+            found = plausible(word, half_place & low, word_size & low, even.view(np.uint64), odd.view(np.uint64))
+            yield pa.record_batch(
+                [pa.array(word[found], pa.int32()), pa.array(half_place[found] >> 32, pa.int32())], names=["word", "half"])
 
-    meet = lines.select("key", "size", "even", "odd", F.posexplode("rarest").alias("place", "word"))
+    pack = lambda high, low: F.shiftleft(high.cast("long"), 32).bitwiseOR(low.cast("long"))
+    half = F.shiftright("key", 32)
+    meet = lines.select("key", "size", "even", "odd", F.posexplode("rarest").alias("place", "word")).select(
+        pack(F.col("word"), F.col("size")).alias("word_size"), pack(half, F.col("place")).alias("half_place"), "even", "odd")
     maybe = reliable_checkpoint(
-        meet.repartition("word").sortWithinPartitions("word", "size").mapInArrow(filtered, "word int, key long").distinct())
+        meet.repartition(F.shiftright("word_size", 32)).sortWithinPartitions("word_size").mapInArrow(filtered, "word int, half int").distinct())
 
     # The sieve has a fixed size; lines that slip through it are dropped by the join.
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            at = np.unique((b["key"].to_numpy().view(np.uint64) >> np.uint64(64 - SIEVE_BITS)).astype(np.int64))
+            at = np.unique((b["half"].to_numpy().view(np.uint32) >> np.uint32(32 - SIEVE_BITS)).astype(np.int64))
             byte, start = np.unique(at >> 3, return_index=True)
             yield pa.record_batch([pa.array(byte), pa.array(np.bitwise_or.reduceat(1 << (at & 7), start))], names=["byte", "bits"])
 
@@ -198,7 +224,8 @@ def matching_lines(texts: DataFrame, rarity: np.ndarray, lines: DataFrame) -> Da
             yield pa.record_batch([pa.array(key[rows].view(np.int64)), sets], names=["set_key", "words"]).take(pa.array(once))
 
     sets = texts.mapInArrow(read_again, "set_key long, words array<bigint>").dropDuplicates(["set_key"])
-    chosen = lines.select("key", "doc_id", "line").join(maybe, "key").join(sets, F.col("key") == F.col("set_key")).select(
+    named = lines.select("key", "doc_id", "line", half.cast("int").alias("half"))   # other lines with that half do no harm
+    chosen = named.join(maybe, "half").join(sets, F.col("key") == F.col("set_key")).select(
         "word", "doc_id", "line", "key", "words")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
