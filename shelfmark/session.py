@@ -37,11 +37,14 @@ def get_spark(app: str = "shelfmark", master: str | None = None, conf: dict | No
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the setting is absent, as in a local test session, a fresh
-    folder under the system temporary directory is created and registered.
+    Where the setting is absent, a local session gets a fresh folder under the
+    system temporary directory. On a cluster that folder would lie on one
+    machine only, so the setting is required there.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="shelfmark-ckpt-")
         spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
