@@ -9,6 +9,7 @@ some partner are read again and verified; the later of two matching lines goes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,18 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.text import let
-from shelfmark.session import reliable_checkpoint
+from shelfmark.session import scratch_path
 
 SIMILARITY = 0.8
 RARITY_BITS = 22         # words are counted in so many hash buckets (log2)
 BLOCK = 1 << 14          # buckets that travel as one row
 SIEVE_BITS = 27          # bits (log2) of the sieve that finds lines again
+SHORT = 64               # lines of up to so many words have one sketch, longer ones two
 CHUNK_BYTES = 1 << 20    # text hashed at once
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a compressed table in the shared checkpoint folder."""
+    path = scratch_path(df.sparkSession, f"lines-{uuid.uuid4().hex}")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n + 1, base, dtype=np.uint64)
     out[0] = 1
@@ -150,53 +159,67 @@ def by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         yield held
 
 
-def plausible(word: np.ndarray, place: np.ndarray, size: np.ndarray, even: np.ndarray, odd: np.ndarray) -> np.ndarray:
-    """Which lines have a partner with the same rare word that may match: sizes,
-    places of the word and parity sketches of the words allow the overlap.
+def plausible(
+    word: np.ndarray, size: np.ndarray, place: np.ndarray, before: np.ndarray, even: np.ndarray, odd: np.ndarray,
+) -> np.ndarray:
+    """Which lines have a partner that may match and whose first common rare word
+    is this one: sizes, places of the word and parity sketches allow the overlap.
 
     Rows are sorted by word and size. All are compared with their next
     neighbour, then with the one after it, as long as word and size permit.
+    Two lines with the same word before this one have met there already. Rows
+    that are found, with none but found ones ahead, need no more comparisons.
     """
     found = np.zeros(len(word), dtype=bool)
+    group_end = np.searchsorted(word, word, "right")
+    folded = even ^ odd
     left, step = np.arange(len(word)), 1
     while len(left):
-        left = left[left + step < len(word)]
+        left = left[left + step < group_end[left]]
         right = left + step
-        near = (word[right] == word[left]) & (size[right] * SIMILARITY <= size[left] + 1e-9)
+        near = size[right] * SIMILARITY <= size[left] + 1e-9
         left, right = left[near], right[near]
         total = size[left] + size[right]
         need = np.ceil(total * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
         most = np.minimum(size[left] - place[left], size[right] - place[right])
-        apart = np.bitwise_count(even[left] ^ even[right]).astype(np.int64) + np.bitwise_count(odd[left] ^ odd[right])
-        ok = (most >= need) & (apart <= total - 2 * need)
+        wide = np.bitwise_count(even[left] ^ even[right]).astype(np.int64) + np.bitwise_count(odd[left] ^ odd[right])
+        apart = np.where(size[left] > SHORT, wide, np.bitwise_count(folded[left] ^ folded[right]))
+        met = (before[left] == before[right]) & (place[left] > 0) & (place[right] > 0)
+        ok = (most >= need) & (apart <= total - 2 * need) & ~met
         found[left[ok]] = found[right[ok]] = True
+        if step & (step - 1) == 0:
+            still = np.append(0, np.cumsum(~found))
+            left = left[~found[left] | (still[group_end[left]] > still[left + 1])]
         step += 1
     return found
 
 
-def matching_lines(texts: DataFrame, rarity: np.ndarray, lines: DataFrame) -> DataFrame:
+def matching_lines(texts: DataFrame, rarity: np.ndarray, lines: DataFrame, first: DataFrame) -> DataFrame:
     """(key) of the lines whose first occurrence has an earlier match.
 
-    ``lines`` has one row for each distinct line: key, doc_id and line of its
-    first occurrence, size, two parity sketches (of the words' low bits) and its
-    rarest words.
+    ``lines`` has one row for each distinct line: key, size, two parity sketches
+    (of the words' low bits) and its rarest words; ``first`` has the key, doc_id
+    and line of its first occurrence.
     """
     spark = texts.sparkSession
 
-    # Two numbers share a long: word and size, and half a key and the word's place.
+    # Two numbers share a long: word and size, and half a key and the word before.
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low = 0xFFFFFFFF
-        for word_size, half_place, even, odd in by_word(batches):
+        for word_size, half_before, place, even, odd in by_word(batches):
             word = word_size >> 32
-            found = plausible(word, half_place & low, word_size & low, even.view(np.uint64), odd.view(np.uint64))
+            found = plausible(word, word_size & low, place, half_before & low, even.view(np.uint64), odd.view(np.uint64))
             yield pa.record_batch(
-                [pa.array(word[found], pa.int32()), pa.array(half_place[found] >> 32, pa.int32())], names=["word", "half"])
+                [pa.array(word[found], pa.int32()), pa.array(half_before[found] >> 32, pa.int32())], names=["word", "half"])
 
-    pack = lambda high, low: F.shiftleft(high.cast("long"), 32).bitwiseOR(low.cast("long"))
+    pack = lambda high, low: F.shiftleft(high.cast("long"), 32).bitwiseOR(low.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
     half = F.shiftright("key", 32)
-    meet = lines.select("key", "size", "even", "odd", F.posexplode("rarest").alias("place", "word")).select(
-        pack(F.col("word"), F.col("size")).alias("word_size"), pack(half, F.col("place")).alias("half_place"), "even", "odd")
-    maybe = reliable_checkpoint(
+    words = F.transform("rarest", lambda word, i: F.struct(
+        word.alias("word"), F.when(i > 0, F.get("rarest", i - 1)).otherwise(0).alias("before")))
+    meet = lines.select("key", "size", "even", "odd", F.posexplode(words).alias("place", "w")).select(
+        pack(F.col("w.word"), F.col("size")).alias("word_size"), pack(half, F.col("w.before")).alias("half_before"),
+        "place", "even", "odd")
+    maybe = stored(
         meet.repartition(F.shiftright("word_size", 32)).sortWithinPartitions("word_size").mapInArrow(filtered, "word int, half int").distinct())
 
     # The sieve has a fixed size; lines that slip through it are dropped by the join.
@@ -224,7 +247,7 @@ def matching_lines(texts: DataFrame, rarity: np.ndarray, lines: DataFrame) -> Da
             yield pa.record_batch([pa.array(key[rows].view(np.int64)), sets], names=["set_key", "words"]).take(pa.array(once))
 
     sets = texts.mapInArrow(read_again, "set_key long, words array<bigint>").dropDuplicates(["set_key"])
-    named = lines.select("key", "doc_id", "line", half.cast("int").alias("half"))   # other lines with that half do no harm
+    named = first.select("key", "doc_id", "line", half.cast("int").alias("half"))   # other lines with that half do no harm
     chosen = named.join(maybe, "half").join(sets, F.col("key") == F.col("set_key")).select(
         "word", "doc_id", "line", "key", "words")
 
@@ -263,6 +286,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             first = np.arange(len(line)) - starts[line] < np.where(size >= 4, prefix_length(size), 0)[line]
             bit = np.uint64(1) << (words & np.uint64(63))
             upper = words >> np.uint64(6) & np.uint64(1)      # which of the two sketches a word belongs to
+            upper[(size <= SHORT)[line]] = 0
             sketches = [pa.array(np.bitwise_xor.reduceat(bit * (upper == side), starts).view(np.int64)) for side in (0, 1)]
             first &= words >> np.uint64(56) > 0      # a word that occurs once meets no other line
             ends = np.concatenate([[0], np.cumsum(np.bincount(line[first], minlength=len(size)))])
@@ -271,11 +295,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 [ids, pa.array(number, pa.int32()), pa.array(key.view(np.int64)), pa.array(size, pa.int32()), *sketches, rarest],
                 names=["doc_id", "line", "key", "size", "even", "odd", "rarest"])
 
-    every = reliable_checkpoint(texts.mapInArrow(
+    every = stored(texts.mapInArrow(
         signatures, "doc_id long, line int, key long, size int, even long, odd long, rarest array<int>"))
-    first = every.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "even", "odd", "rarest")).alias("s")).select("key", "s.*")
-    first = reliable_checkpoint(first)
-    later = matching_lines(texts, rarity, first).select(F.col("key").alias("gone"))
+    lines = every.groupBy("key").agg(F.min(F.struct("size", "even", "odd", "rarest")).alias("s")).select("key", "s.*")
+    first = stored(every.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("s")).select("key", "s.*"))
+    later = matching_lines(texts, rarity, lines, first).select(F.col("key").alias("gone"))
     marks = first.join(later, F.col("key") == F.col("gone"), "left").select(
         F.col("key").alias("first_key"), F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), "gone")
     stays = F.col("gone").isNull() & F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("line") == F.col("first_line"))
