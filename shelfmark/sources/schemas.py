@@ -67,6 +67,23 @@ SCHEMAS: dict[str, T.StructType] = {
     "targets": _schema(
         ("day", _DATE), ("region", _S), ("brand", _S), ("cat", _S), ("margin", _D), ("nmv", _D)
     ),
+    "purchase_orders": _schema(
+        ("product_id", _L), ("warehouse_id", _L), ("created_at", _TS), ("confirmation_status", _S),
+        ("ordered_qty", _L), ("reason", _S),
+        ("lead_times", T.ArrayType(_schema(("supplier_id", _L), ("lead_hours", _D), ("updated_at", _TS)))),
+    ),
+    "product_settings": _schema(
+        ("product_id", _L), ("group_ids", T.ArrayType(_L)),
+        ("minimum_prices", T.ArrayType(_schema(
+            ("region", _S), ("min_price", _D), ("created_at", _TS), ("deleted_at", _TS)))),
+        ("dispatch", T.ArrayType(_schema(("district_id", _L), ("warehouse_id", _L)))), ("first_seen", _DATE),
+    ),
+    "market_listings": _schema(
+        ("listing_id", _L), ("source", _S), ("price", _D), ("seller_id", _L), ("is_active", _B), ("region", _S),
+        ("product_id", _L), ("available", _L), ("max_per_order", _L), ("min_ticket", _D), ("name", _S),
+        ("category", _S), ("cats", T.ArrayType(_S)), ("package_unit", _S), ("units", _L), ("in_stock", _B),
+        ("seen_at", _TS),
+    ),
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
