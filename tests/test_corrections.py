@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators import discounts, market
+from shelfmark.operators import discounts, market, reports
 from shelfmark.plans import runs
+from shelfmark.sources import SCHEMAS
 
 
 def test_equal_prices_do_not_drop_the_others(spark):
@@ -30,3 +31,16 @@ def test_capped_discount_raises_the_price_with_it(spark):
                                  "tiers array<struct<tier int, quantity long, unit_price double, discount double>>")
     row = discounts.qd_offer_groups_from(plan, as_of=dt.datetime(2026, 6, 30, 15)).first()
     assert row.discount == 0.05 and row.unit_price == pytest.approx(95.0)
+
+
+def test_a_row_still_out_of_stock_loses_what_it_used_to_sell(spark):
+    noon = lambda d: dt.datetime(2026, 6, d, 12)
+    rows = lambda name, *r: spark.createDataFrame([tuple(x.get(f.name) for f in SCHEMAS[name]) for x in r], SCHEMAS[name])
+    sold = range(15, 20)
+    orders = [dict(order_id=d, retailer_id=7, warehouse_id=1, created_at=noon(d), status_id=6, channel="retailer", loaded_at=noon(d)) for d in sold]
+    lines = [dict(order_id=d, product_id=1, pack_id=1, warehouse_id=1, item_count=4, buc=1, total_price=8.0, created_at=noon(d), loaded_at=noon(d)) for d in sold]
+    stock = [dict(product_id=1, warehouse_id=1, available=5 if d < 20 else 0, observed_at=noon(d)) for d in range(15, 30)]
+    got = reports.lost_revenue(rows("order_lines", *lines), rows("shop_orders", *orders), rows("stock_close", *stock),
+                               as_of=dt.datetime(2026, 6, 30, 15)).collect()
+    assert {(r.level, r.key): (r.lost_units, r.lost_nmv) for r in got if r.level != "day"} == {
+        ("warehouse", "1"): (40.0, 80.0), ("product", "1"): (40.0, 80.0), ("retailer", "7"): (40.0, 80.0)}
