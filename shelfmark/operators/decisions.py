@@ -24,6 +24,7 @@ from .costs import cost_as_of
 from .demand import abc_classes, order_size_percentiles, value_to_weight
 from .margin import margin_tiers, optimal_margin
 from .market import effective_ladders, position_of, competitor_price_bands
+from .market_sources import set_minimums
 from .performance import days_on_hand_now, demand_panel, demand_benchmarks_from, performance_status_from, period_actuals
 from .sales import valid_lines
 from .stock import zero_demand_skus
@@ -362,11 +363,17 @@ def todays_decisions(price_actions: DataFrame, *, as_of: _dt.datetime = DEFAULT_
 
 
 def guard_logged_decisions(price_actions, scraped_listings, costs, products, packs, targets, warehouses,
-                           order_lines, shop_orders, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                           order_lines, shop_orders, minimums: DataFrame | None = None, *,
+                           as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Today's logged decisions within their ladders and, where given, the
+    commercial ``minimums`` (product_id, region, minimum)."""
     d = todays_decisions(price_actions, as_of=as_of)
+    if minimums is not None:
+        minimums = minimums.join(F.broadcast(warehouses.select("warehouse_id", "region")), "region").select(
+            *SKU, F.col("minimum").alias("cmin"))
     lad = effective_ladders(scraped_listings, costs, products, packs, targets, warehouses, order_lines, shop_orders,
                             as_of=as_of).filter(F.size("price_tiers") > 0)
-    return apply_guardrails(d, ladders=lad)
+    return apply_guardrails(d, ladders=lad, minimums=minimums)
 
 
 # ---------------------------------------------------------------- wholesale
@@ -492,7 +499,7 @@ def run_margin_defence(spark: SparkSession, root: str) -> DataFrame:
 def run_apply_guardrails(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return guard_logged_decisions(t.price_actions, t.scraped_listings, t.costs, t.products, t.packs, t.targets,
-                                  t.warehouses, t.order_lines, t.shop_orders)
+                                  t.warehouses, t.order_lines, t.shop_orders, set_minimums(t.product_settings, t.costs))
 
 
 def run_wholesale_prices(spark: SparkSession, root: str) -> DataFrame:

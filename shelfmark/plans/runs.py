@@ -34,6 +34,7 @@ from ..operators.decisions import ABOVE_TRACK, apply_guardrails, daily_cart_rese
 from ..operators.demand import abc_classes, intraday_share, order_size_percentiles, quarter_factor
 from ..operators.margin import margin_tiers
 from ..operators.market import effective_ladders_from, market_ladder_build, market_signals
+from ..operators.market_sources import set_minimums
 from ..operators.performance import (demand_benchmarks_from, demand_panel, in_stock_share, performance_status_from,
                                      period_actuals)
 from ..operators.prices import current_cart_rules, current_prices, target_margin_for
@@ -60,7 +61,7 @@ def daily_feature_snapshot(t: Tables, *, as_of: _dt.datetime = DEFAULT_AS_OF) ->
     days on hand, zero-demand and out-of-stock flags, benchmarks, statuses
     and period totals, ABC class, smallest selling pack, current unit price,
     cost and margin, target margin, margin tiers, the effective ladder with its
-    source, the cart rule and order-size layers.
+    source, the cart rule, order-size layers and the commercial minimum price.
     """
     today = as_date(as_of)
     panel = reliable_checkpoint(demand_panel(t.order_lines, t.shop_orders, t.stock_close, as_of=as_of))
@@ -104,7 +105,8 @@ def daily_feature_snapshot(t: Tables, *, as_of: _dt.datetime = DEFAULT_AS_OF) ->
     s = (reliable_checkpoint(s)
          .join(tiers.select(*SKU, "margin_tiers", "tier_source"), SKU, "left")
          .join(ladders.select(*SKU, "price_tiers", "ladder_source"), SKU, "left")
-         .join(brand_tm, ["region", "brand", "cat"], "left").join(cat_tm, ["region", "cat"], "left"))
+         .join(brand_tm, ["region", "brand", "cat"], "left").join(cat_tm, ["region", "cat"], "left")
+         .join(set_minimums(t.product_settings, t.costs, as_of=as_of), ["product_id", "region"], "left"))
     tm = F.coalesce(F.col("tm"), F.col("cat_tm"), F.lit(DEFAULT_TARGET_MARGIN))
     return s.select(
         F.lit(today).alias("snapshot_date"), *SKU, "cohort_id", "region", "brand", "cat",
@@ -124,7 +126,7 @@ def daily_feature_snapshot(t: Tables, *, as_of: _dt.datetime = DEFAULT_AS_OF) ->
         .alias("margin"), tm.alias("tm"), "margin_tiers", "tier_source",
         F.coalesce(F.col("price_tiers"), F.array().cast("array<double>")).alias("price_tiers"),
         F.coalesce(F.col("ladder_source"), F.lit("none")).alias("ladder_source"),
-        "cart_rule", "p50", "p95", "layer_1", "layer_2", "layer_3",
+        "cart_rule", "p50", "p95", "layer_1", "layer_2", "layer_3", F.col("minimum").alias("commercial_min"),
     )
 
 
@@ -206,7 +208,8 @@ def daily_price_reset_from(snapshot: DataFrame, signals: DataFrame | None = None
         "doh", "zero_demand",
     )
     ladders = snapshot.select(*SKU, "price_tiers").filter(F.size("price_tiers") > 0)
-    return apply_guardrails(out, ladders=ladders).select(*LOG_COLUMNS, "guards")
+    minimums = snapshot.select(*SKU, F.col("commercial_min").alias("cmin"))
+    return apply_guardrails(out, ladders=ladders, minimums=minimums).select(*LOG_COLUMNS, "guards")
 
 
 def daily_price_reset(t: Tables, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -329,7 +332,7 @@ def periodic_actions_from(snapshot: DataFrame, uth: DataFrame, share: DataFrame,
     s = s.withColumn("steps", capped)
     moved = step_price(F.col("price"), F.col("price_tiers"), F.col("steps"), F.col("wac"), F.col("tm"),
                        min_gap=0.5, cap_cuts=True)
-    md = markdown_from(s.select(*SKU, "price", "wac", "tm", "margin_tiers", F.lit(None).cast("double").alias("cmin")))
+    md = markdown_from(s.select(*SKU, "price", "wac", "tm", "margin_tiers", F.col("commercial_min").alias("cmin")))
     s = s.join(md.select(*SKU, F.col("new_price").alias("_md_price"), F.col("action").alias("_md_act")), SKU, "left")
     markdown = b.isin("zero_demand", "slow_stock") & tried & ud & (F.coalesce(F.col("cuts_today"), F.lit(0)) < max_cuts)
     new_price = F.when(markdown & (F.col("_md_act") == "markdown"), F.col("_md_price")).otherwise(moved)
@@ -355,7 +358,8 @@ def periodic_actions_from(snapshot: DataFrame, uth: DataFrame, share: DataFrame,
         sku_on.alias("activate_sku_discount"), qd_on.alias("activate_qd"), "doh", "zero_demand",
         "unit_ratio", "retailer_ratio")
     ladders = snapshot.select(*SKU, "price_tiers").filter(F.size("price_tiers") > 0)
-    return apply_guardrails(out, ladders=ladders).select(*LOG_COLUMNS, "unit_ratio", "retailer_ratio", "guards")
+    minimums = snapshot.select(*SKU, F.col("commercial_min").alias("cmin"))
+    return apply_guardrails(out, ladders=ladders, minimums=minimums).select(*LOG_COLUMNS, "unit_ratio", "retailer_ratio", "guards")
 
 
 def periodic_actions(t: Tables, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -415,7 +419,8 @@ def hourly_repricing_from(snapshot: DataFrame, uth: DataFrame, last_hour: DataFr
         F.lit(False).alias("activate_sku_discount"), F.lit(False).alias("activate_qd"), "doh", "zero_demand",
         rose.alias("cost_led"))
     ladders = snapshot.select(*SKU, "price_tiers").filter(F.size("price_tiers") > 0)
-    return apply_guardrails(out, ladders=ladders).select(*LOG_COLUMNS, "guards")
+    minimums = snapshot.select(*SKU, F.col("commercial_min").alias("cmin"))
+    return apply_guardrails(out, ladders=ladders, minimums=minimums).select(*LOG_COLUMNS, "guards")
 
 
 def hourly_inputs(t: Tables, as_of: _dt.datetime):

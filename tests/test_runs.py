@@ -62,3 +62,11 @@ def test_stream_reprice_logs_each_batch_once(spark, data_dir):
     first = reprice.run_stream_reprice(spark, root).count()
     again = reprice.run_stream_reprice(spark, root).count()
     assert first == again
+
+
+def test_hourly_prices_keep_to_the_commercial_minimum(spark, sf001, snapshot):
+    t = Tables(spark, sf001)
+    raised = snapshot.withColumn("commercial_min", F.col("price") * 1.5)
+    inputs = runs.hourly_inputs(t, runs.DEFAULT_AS_OF)
+    rows = runs.hourly_repricing_from(raised, *inputs, runs.todays_moves(t.price_actions)).collect()
+    assert rows and all(r.new_price >= 1.5 * r.current_price - 1e-9 and "commercial_minimum" in r.guards for r in rows)
