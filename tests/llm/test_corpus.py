@@ -203,3 +203,26 @@ def test_language_model_beats_word_frequencies_on_unseen_texts(spark, docs, empt
     odd = language_model.score(docs, F.lit(True)).collect()
     assert len(odd) == docs.count() and all(r.score < 0 and r.n_known == r.n_tokens for r in odd)
     assert language_model.score(empty, F.lit(True)).count() == 0
+
+
+def test_language_model_knows_which_word_follows_which(spark):
+    texts = ["amber birch cedar delta", "ember frost grove haven"] * 20
+    asked = ["Amber birch cedar delta", "delta cedar birch amber", "amber unheard"]
+    rows = [(i, t) for i, t in enumerate(texts + asked)]
+    d = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.score(d, F.col("doc_id") < len(texts)).collect()}
+    same, turned, new = (got[len(texts) + i] for i in range(3))
+    assert same.base_score == pytest.approx(turned.base_score) and same.score > turned.score + 3
+    assert same.score == pytest.approx(got[0].score) and new.n_known == 2
+
+
+def test_language_model_probabilities_sum_to_one(spark):
+    texts = ["a b a c", "b a b", "c a b a", "a b"]
+    words = ["", "a", "b", "c", "unheard"]
+    asked = [f"{u} {w}" for u in words for w in words]
+    d = spark.createDataFrame(list(enumerate(texts + asked)), "doc_id long, text string")
+    rows = language_model.score(d, F.col("doc_id") < len(texts)).collect()
+    p = {asked[r.doc_id - len(texts)]: 10 ** r.score for r in rows if not r.learned}
+    # From u to w: p(w|u) p(end|w) / p(end|u). That has the eigenvalues of p(w|u), the largest of which is 1.
+    steps = [[p[f"{u} {w}"] / (p[f"{u} "] if u else 1) if w or not u else 1 for w in words] for u in words]
+    assert max(abs(np.linalg.eigvals(np.array(steps)))) == pytest.approx(1)
