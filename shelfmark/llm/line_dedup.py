@@ -283,7 +283,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 continue
             size = np.bincount(line)
             starts = np.cumsum(size) - size
-            first = np.arange(len(line)) - starts[line] < np.where(size >= 4, prefix_length(size), 0)[line]
+            first = np.arange(len(line)) - starts[line] < prefix_length(size)[line]
             bit = np.uint64(1) << (words & np.uint64(63))
             upper = words >> np.uint64(6) & np.uint64(1)      # which of the two sketches a word belongs to
             upper[(size <= SHORT)[line]] = 0

@@ -26,7 +26,8 @@ def made_text(seed, n=80):
 @pytest.fixture(scope="module")
 def docs(spark):
     """Odd rows among plain ones: nulls, blanks, repeats, a long text, a clashing column name."""
-    texts = [made_text(i) for i in range(20)] + [made_text(3), made_text(4) + " more", None, "", " \n\t ", "One", "é ü ß 漢字 😀", made_text(99, 20_000)]
+    texts = [made_text(i) for i in range(20)] + [made_text(3), made_text(4) + " more", None, "", " \n\t ", "One", "é ü ß 漢字 😀", made_text(99, 20_000),
+             "To.\nRead more\nRead more now", "To. To.\nRead more\r\nmore  Read\nnow more Read\nmore"]
     rows = [(i, t, None if i % 7 == 0 else f"s{i % 3}", 0, "x") for i, t in enumerate(texts)]
     return spark.createDataFrame(rows + [rows[1]], DOCS).repartition(3).cache()
 
