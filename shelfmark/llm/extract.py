@@ -1,9 +1,11 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped into lines, one for each block element. Lines of menus,
-adverts, comments and the like count as empty. The text lengths summed over a
-sliding window of lines surge where the article begins and dive to nothing where
-it ends; the text between the two points is kept.
+adverts, comments and the like count as empty; markup without text makes no
+line. The text lengths summed over a sliding window of lines surge in running
+text and dive to nothing where it ends; the text between two dives is kept if it
+surges. Article elements are a hint: their edges count as dives, and what they
+hold needs no surge.
 """
 
 from __future__ import annotations
@@ -48,18 +50,18 @@ def is_aside(name: str, attributes: str) -> bool:
     return any(w in ASIDE_WORDS for m in NAMED.findall(attributes) for w in WORD.findall("".join(m).lower()))
 
 
-def lines_of(page: str) -> list[tuple[str, bool, bool]]:
-    """(text, inside an article element, made of links only) of every line, in
-    page order. Lines without article text are empty."""
-    lines, parts, plain = [], [], False
+def lines_of(page: str) -> list[tuple[str, bool, bool, bool]]:
+    """(text, inside an article element, made of links only, something was left
+    out) of every line, in page order. Lines without article text are empty."""
+    lines, parts, plain, left_out = [], [], False, False
     stack: list[tuple[str, bool, bool, bool]] = []   # name, aside, article, link
 
     def end_line() -> None:
-        nonlocal plain
+        nonlocal plain, left_out
         text = " ".join(html.unescape("".join(parts)).split())
-        lines.append((text, bool(stack) and stack[-1][2], bool(text) and not plain))
+        lines.append((text, bool(stack) and stack[-1][2], bool(text) and not plain, left_out))
         parts.clear()
-        plain = False
+        plain = left_out = False
 
     at, end = 0, len(page)
     while at < end:
@@ -69,7 +71,9 @@ def lines_of(page: str) -> list[tuple[str, bool, bool]]:
         if name is None:
             piece = m[0]
             if piece[0] != "<" or len(piece) == 1:
-                if not (stack and stack[-1][1]):
+                if stack and stack[-1][1]:
+                    left_out = left_out or not piece.isspace()
+                else:
                     parts.append(piece)
                     plain = plain or not (stack and stack[-1][3]) and not piece.isspace()
             continue
@@ -104,39 +108,28 @@ def lines_of(page: str) -> list[tuple[str, bool, bool]]:
     return lines
 
 
+def surge_of(texts: list[str]) -> int:
+    """The most characters that a window of lines holds."""
+    return max(sum(map(len, texts[i:i + WINDOW])) for i in range(len(texts)))
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, two line feeds between them."""
-    lines = lines_of(page or "")
-    # Where the page marks its article, nothing between its parts is a gap.
-    texts = [text for text, inside, _ in lines if text and inside]
-    texts = texts or list(split_gaps(["" if links else text for text, _, links in lines]))
-    sizes = [len(t) for t in texts] + [0] * WINDOW
-    sums = [sum(sizes[i:i + WINDOW]) for i in range(len(texts))]
-    surge = min(SURGE, max(sums, default=0))
-    kept, start = [], None
-    for i, total in enumerate([*sums, 0]):
-        if start is None and total and total >= surge and sizes[i]:
-            start = i
-            while start and sizes[start - 1]:    # the run of text that the surge belongs to
-                start -= 1
-        elif start is not None and not total:
-            kept += [t for t in texts[start:i] if t]
-            start = None
-    return "\n\n".join(kept)
-
-
-def split_gaps(texts: list[str]) -> Iterator[str]:
-    """Drop the single empty lines that markup leaves between blocks; longer
-    gaps, where something was left out, stay as ``WINDOW`` empty lines."""
+    runs: list[tuple[bool, list[str]]] = []    # between two dives: inside an article element, lines
     gap = 0
-    for t in texts:
-        if t:
-            if gap > WINDOW:
-                yield from [""] * WINDOW
+    for text, inside, links, left_out in lines_of(page or ""):
+        if text and (inside or not links):
+            if not runs or gap >= WINDOW or inside != runs[-1][0]:
+                runs.append((inside, []))
+            else:
+                runs[-1][1].extend([""] * gap)
+            runs[-1][1].append(text)
             gap = 0
-            yield t
-        else:
+        elif text or left_out:
             gap += 1
+    marked = any(inside for inside, _ in runs)
+    surge = SURGE if marked else min(SURGE, max((surge_of(texts) for _, texts in runs), default=0))
+    return "\n\n".join(t for inside, texts in runs if inside or surge_of(texts) >= surge for t in texts if t)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -194,6 +194,17 @@ def test_main_text_leaves_the_frame_of_a_page_out(spark):
     assert (got[2].text, got[3].text, got[4].text, got[4].n_chars) == ("", "", "just text", 9)
 
 
+def test_running_text_is_found_without_article_elements():
+    # Made-up pages.
+    long = "This paragraph is long enough to be taken for running text by the number of its letters alone."
+    figure = "<figure><img src=a></figure><div><div></div></div>"
+    menu = "<nav><p>Home<p>News<p>Sport<p>Shop</nav>"
+    page = f"<body><div>Skip</div>{menu}<h1>A title</h1>{figure}<p>{long}</p>{figure}<p>The end.</p>{menu}<div>Imprint</div></body>"
+    assert extract.main_text(page) == f"A title\n\n{long}\n\nThe end."
+    # Running text beside an article element counts, short lines there do not.
+    assert extract.main_text(f"<article><p>Short</p></article><div>{long}</div>{menu}<div>Imprint</div>") == f"Short\n\n{long}"
+
+
 def test_language_model_beats_word_frequencies_on_unseen_texts(spark, docs, empty):
     texts = [(i, made_text(i)) for i in range(200)]
     d = spark.createDataFrame(texts, "doc_id long, text string")
