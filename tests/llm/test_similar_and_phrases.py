@@ -122,7 +122,9 @@ def test_whitened_vectors_match_numpy(spark):
     good += [(80, good[0][1]), good[1], (81, [0.0] * 6)]
     odd = [(90, None), (91, [1.0, None] + [0.0] * 4), (92, [math.nan] + [0.0] * 5), (93, [math.inf] + [0.0] * 5), (94, [1.0]), (95, [1e30] * 6)]
     table = spark.createDataFrame([(*r, 0) for r in good + odd], "vec_id long, embedding array<float>, x int")
-    got = whitening.whiten(table).toPandas().sort_values(["vec_id", "component"])
+    got = whitening.whiten(table).toPandas()
+    got["copy"] = got.groupby(["vec_id", "component"]).cumcount()
+    got = got.sort_values(["vec_id", "copy", "component"])
     x = np.array([[math.floor(256 * c) for c in v] for _, v in sorted(good)])
     fit = np.unique(x, axis=0)
     assert len(got) == 4 * len(good) and set(got.n) == {len(fit)} and got.identity_error.max() < 1e-9
