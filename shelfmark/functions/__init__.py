@@ -7,9 +7,11 @@ from .core import (
     hour_start,
     interval_lookup,
     latest_per_key,
+    overlap_join,
     percentiles,
     quarter_round,
     rows_valid_at,
+    running_total,
     top_per_group,
     ts,
     valid_at,
@@ -18,5 +20,5 @@ from .core import (
 
 __all__ = [
     "as_date", "day_lit", "div", "hour_start", "interval_lookup", "latest_per_key",
-    "percentiles", "quarter_round", "rows_valid_at", "top_per_group", "ts", "valid_at", "weighted_mean",
+    "overlap_join", "percentiles", "quarter_round", "rows_valid_at", "running_total", "top_per_group", "ts", "valid_at", "weighted_mean",
 ]

@@ -145,6 +145,60 @@ def interval_lookup(
     )
 
 
+def overlap_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Iterable[str],
+    left_span: tuple[str, str],
+    right_span: tuple[str, str],
+    bin_days: int = 7,
+) -> DataFrame:
+    """Inner join of rows with equal ``keys`` whose spans of time overlap.
+
+    Spans are half-open; one that ends where it starts is a point in time.  As
+    in :func:`interval_lookup`, spans are dealt to the time bins they touch and
+    joined on ``(*keys, bin)``, so a row meets only spans of its own time.  Two
+    spans that share several bins meet in the first.  Returns the columns of
+    ``left``, then those of ``right`` that are not keys.
+    """
+    keys = list(keys)
+
+    def dealt(df: DataFrame, span: tuple[str, str]) -> DataFrame:
+        first, last = (_bin(F.col(c), bin_days) for c in span)
+        return df.withColumn("_first", first).filter(first <= last).withColumn("_bin", F.explode(F.sequence(first, last)))
+
+    (a, b), (c, d) = left_span, right_span
+    rest = [x for x in right.columns if x not in keys]
+    r = dealt(right, right_span).select(*keys, "_bin", F.col("_first").alias("_r_first"), *[F.col(x).alias(f"_r_{x}") for x in rest])
+    met = dealt(left, left_span).join(r, [*keys, "_bin"]).filter(
+        (F.col("_bin") == F.greatest("_first", "_r_first"))
+        & (F.col(a) < F.col(f"_r_{d}")) & ((F.col(f"_r_{c}") < F.col(b)) | (F.col(f"_r_{c}") == F.col(a))))
+    return met.select(*left.columns, *[F.col(f"_r_{x}").alias(x) for x in rest])
+
+
+def running_total(df: DataFrame, value: str, tie: str, name: str = "running", buckets: int = 200) -> DataFrame:
+    """``df`` with the running sum of ``value`` from the largest down, the row's own
+    included; equal values follow ``tie``.
+
+    Rows are cut into buckets of similar values, summed up inside each and moved
+    by the sum of the buckets before, so no single task sorts the whole table.
+    Rows worth 0 add nothing and need no place among each other.
+    """
+    from pyspark.sql.window import Window
+
+    v, steps = F.col(value), [i / buckets for i in range(1, buckets)]
+    cuts = df.filter(v != 0).agg(F.percentile_approx(v, steps)).first()[0] or []
+    above = F.array(*[F.lit(float(c)) for c in sorted(set(cuts))]).cast("array<double>")
+    cut = df.withColumn("_bucket", F.size(F.filter(above, lambda c: c > v)) + F.when(v > 0, 0).otherwise(1))
+    sums = cut.groupBy("_bucket").agg(F.sum(v).alias("_sum"))
+    before = F.sum("_sum").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sums.select("_bucket", F.coalesce(before, F.lit(0.0)).alias("_before"))
+    own = F.sum(v).over(Window.partitionBy("_bucket").orderBy(v.desc(), F.col(tie)).rowsBetween(Window.unboundedPreceding, 0))
+    some, none = cut.filter(v != 0).withColumn("_own", own), cut.filter(v == 0).withColumn("_own", F.lit(0.0))
+    return some.unionByName(none).join(F.broadcast(offsets), "_bucket").select(
+        *df.columns, (F.col("_before") + F.col("_own")).alias(name))
+
+
 def percentiles(col: str | Column, ps: Iterable[float]) -> Column:
     """Exact, linearly interpolated percentiles as an array."""
     c = F.col(col) if isinstance(col, str) else col

@@ -8,15 +8,17 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ..config import DEFAULT_AS_OF
-from ..functions import percentiles, quarter_round, ts
+from ..config import DEFAULT_AS_OF, FEATURE_LOOKBACK_DAYS
+from ..functions import day_lit, percentiles, quarter_round, ts
 from ..session import reliable_checkpoint
 from ..sources import Tables
 from .costs import cost_as_of
 from .demand import abc_classes, unique_packs
 from .market import cohort_regions, competitor_price_bands, scraped_unit_prices
 from .prices import current_prices
+from .sales import valid_lines
 
 PLACE = ["product_id", "region"]
 
@@ -100,6 +102,56 @@ def share_group_prices(prices: DataFrame, product_settings: DataFrame, costs: Da
     return own.withColumn("shared", F.lit(False)).unionByName(got.withColumn("shared", F.lit(True)))
 
 
+BANDS = ["market_min", "market_mode", "market_max", "scraped_min", "scraped_p25", "scraped_p50", "scraped_p75", "scraped_max"]
+
+
+def fill_from_group(bands: DataFrame, members: DataFrame, weights: DataFrame, columns: list[str]) -> DataFrame:
+    """``bands`` (product_id, region, columns) with each missing value taken from the
+    product's group: the weighted median of the members' own values in the region.
+
+    ``members`` (product_id, group_id), ``weights`` (product_id, region, weight).
+    Where all weights are 0 they count the same; of several groups the smallest id
+    with a value serves. Products without a row get one if anything can be filled.
+    ``filled`` is the number of values filled.
+    """
+    long = bands.select(*PLACE, F.explode(F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in columns))).alias("v"))
+    known = long.select(*PLACE, "v.*").filter("value is not null").join(members, "product_id").join(weights, PLACE, "left")
+    # Equal values of a group weigh together, so that groups stay small however many members share a price.
+    at = known.groupBy("group_id", "region", "name", "value").agg(
+        F.sum(F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0))).alias("weight"), F.count("*").alias("members"))
+    group = Window.partitionBy("group_id", "region", "name")
+    weight = F.when(F.sum("weight").over(group) > 0, F.col("weight")).otherwise(F.col("members"))
+    up_to = F.sum("w").over(group.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    medians = at.withColumn("w", weight).withColumn("up_to", up_to).withColumn("total", F.sum("w").over(group)).filter(
+        2 * F.col("up_to") >= F.col("total") * (1 - 1e-12)).groupBy("group_id", "region", "name").agg(F.min("value").alias("value"))
+    offered = medians.join(members, "group_id").groupBy(*PLACE, "name").agg(F.min_by("value", "group_id").alias("value"))
+    wide = offered.groupBy(*PLACE).pivot("name", columns).agg(F.first("value")).select(*PLACE, *(F.col(c).alias(f"_{c}") for c in columns))
+    return bands.join(wide, PLACE, "full").select(
+        *PLACE, *(F.coalesce(c, f"_{c}").alias(c) for c in columns),
+        sum((F.col(c).isNull() & F.col(f"_{c}").isNotNull()).cast("int") for c in columns).alias("filled"))
+
+
+def source_price_bands(prices: DataFrame, product_settings: DataFrame, order_lines: DataFrame, shop_orders: DataFrame,
+                       warehouses: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF, days: int = FEATURE_LOOKBACK_DAYS) -> DataFrame:
+    """Price band of the marketplace and of scraped sources per product and region,
+    gaps filled from the product's group, weighted by its members' sales there.
+
+    ``prices`` are those of :func:`regional_market_prices`."""
+    shop = F.col("source") == "marketplace"
+    price = F.col("unit_price")
+    counts = prices.filter(shop).groupBy(*PLACE, "unit_price").count().groupBy(*PLACE).agg(
+        F.min("unit_price").alias("market_min"), F.max_by("unit_price", F.struct("count", (-price).alias("less"))).alias("market_mode"),
+        F.max("unit_price").alias("market_max"))
+    scraped = prices.filter(~shop).groupBy(*PLACE).agg(percentiles("unit_price", [0, 0.25, 0.5, 0.75, 1]).alias("q")).select(
+        *PLACE, *(F.col("q")[i].alias(c) for i, c in enumerate(BANDS[3:])))
+    bands = reliable_checkpoint(counts.join(scraped, PLACE, "full").select(*PLACE, *BANDS))
+    members = product_settings.select("product_id", F.explode("group_ids").alias("group_id")).dropna().distinct()
+    regions = F.broadcast(warehouses.select("warehouse_id", "region").dropDuplicates(["warehouse_id"]))
+    sold = valid_lines(order_lines, shop_orders, as_of=as_of, lookback_days=days).filter(F.col("day") < day_lit(as_of))
+    weights = sold.join(regions, "warehouse_id").groupBy(*PLACE).agg(F.sum("nmv").alias("weight"))
+    return fill_from_group(bands, members, weights, BANDS)
+
+
 def set_minimums(product_settings: DataFrame, costs: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF,
                  early_days: int = 7, max_over_cost: float = 1.5) -> DataFrame:
     """(product_id, region, minimum): the latest undeleted commercial minimum since
@@ -157,6 +209,11 @@ def run_share_group_prices(spark: SparkSession, root: str) -> DataFrame:
     return share_group_prices(run_regional_market_prices(spark, root), t.product_settings, t.costs)
 
 
+def run_source_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return source_price_bands(run_regional_market_prices(spark, root), t.product_settings, t.order_lines, t.shop_orders, t.warehouses)
+
+
 def run_align_prices(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return align_prices(t.price_lists, t.packs, t.warehouses, t.product_settings, t.costs, t.scraped_listings,

@@ -425,7 +425,7 @@ def uth_achievement(order_lines, shop_orders, *, as_of: _dt.datetime = DEFAULT_A
         F.sum(F.when(F.col("hr") < h, F.col("share"))).alias("share_now"),
         F.sum(F.when(F.col("hr") < h0, F.col("share"))).alias("share_then"),
         F.first("curve_units").alias("_units"),
-    ).withColumn("mean_daily_units", F.col("_units") / float(days))
+    ).withColumn("meandaily_units", F.col("_units") / float(days))
     tod = valid_lines(order_lines, shop_orders, as_of=hour_start(as_of), lookback_days=0).filter(
         F.col("day") == day_lit(today))
     hr = F.hour("created_at")
@@ -437,8 +437,8 @@ def uth_achievement(order_lines, shop_orders, *, as_of: _dt.datetime = DEFAULT_A
         F.max(F.col("qty_discount") > 0).alias("has_qty_discount"),
     )
     j = exp.join(act, SKU, "full")
-    exp_now = F.col("mean_daily_units") * F.coalesce("share_now", F.lit(0.0))
-    exp_then = F.col("mean_daily_units") * F.coalesce("share_then", F.lit(0.0))
+    exp_now = F.col("meandaily_units") * F.coalesce("share_now", F.lit(0.0))
+    exp_then = F.col("meandaily_units") * F.coalesce("share_then", F.lit(0.0))
     a_now = div(F.coalesce("uth_units", F.lit(0)).cast("double"), exp_now)
     a_then = div(F.coalesce("units_then", F.lit(0)).cast("double"), exp_then)
     delta = a_now - a_then

@@ -79,7 +79,7 @@ def sales_stock_panel(
     return sales_stock_panel_from(daily, closes)
 
 
-def _daily_units(order_lines, shop_orders, *, as_of, lo: _dt.date, hi: _dt.date) -> DataFrame:
+def daily_units(order_lines, shop_orders, *, as_of, lo: _dt.date, hi: _dt.date) -> DataFrame:
     """Daily units and revenue per SKU row on days ``[lo, hi)`` (no costing)."""
     f = valid_lines(order_lines, shop_orders, as_of=as_of, lookback_days=(as_date(as_of) - lo).days)
     f = f.filter((F.col("day") >= day_lit(lo)) & (F.col("day") < day_lit(hi)))
@@ -95,7 +95,7 @@ def period_totals(
     today = as_date(as_of)
     lo = today - _dt.timedelta(days=30)
     month_start = today.replace(day=1)
-    daily = _daily_units(order_lines, shop_orders, as_of=as_of, lo=lo, hi=today)
+    daily = daily_units(order_lines, shop_orders, as_of=as_of, lo=lo, hi=today)
     closes = daily_close(stock_close, lo_day=lo, hi_day=today)
     p = daily.join(closes, [*SKU, "day"], "full")
     d = F.col("day")
@@ -275,7 +275,7 @@ def warehouse_turnover(
         .groupBy("warehouse_id", F.date_add("day", 1).alias("day"))
         .agg(F.sum("close").alias("opening"))
     )
-    units = _daily_units(order_lines, shop_orders, as_of=as_of, lo=month_start, hi=day + _dt.timedelta(days=1))
+    units = daily_units(order_lines, shop_orders, as_of=as_of, lo=month_start, hi=day + _dt.timedelta(days=1))
     units = units.groupBy("warehouse_id", "day").agg(F.sum("units").alias("units"))
     p = opening.join(units, ["warehouse_id", "day"], "full")
     is_day = F.col("day") == day_lit(day)
@@ -312,7 +312,7 @@ def brand_turnover(
         .join(wac, "product_id", "left")
         .select(*SKU, F.col("close").alias("opening"), (F.col("close") * F.col("wac_p")).alias("value"))
     )
-    units = _daily_units(
+    units = daily_units(
         order_lines, shop_orders, as_of=start + _dt.timedelta(days=1), lo=day, hi=day + _dt.timedelta(days=1)
     ).select(*SKU, "units")
     p = opening.join(units, SKU, "full").join(

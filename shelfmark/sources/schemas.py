@@ -78,6 +78,10 @@ SCHEMAS: dict[str, T.StructType] = {
             ("region", _S), ("min_price", _D), ("created_at", _TS), ("deleted_at", _TS)))),
         ("dispatch", T.ArrayType(_schema(("district_id", _L), ("warehouse_id", _L)))), ("first_seen", _DATE),
     ),
+    "discounts": _schema(
+        ("discount_id", _L), ("product_id", _L), ("percent", _D), ("start_at", _TS), ("end_at", _TS),
+        ("is_active", _B), ("retailer_ids", T.ArrayType(_L)), ("warehouse_id", _L), ("pack_id", _L), ("quantity", _L),
+    ),
     "market_listings": _schema(
         ("listing_id", _L), ("source", _S), ("price", _D), ("seller_id", _L), ("is_active", _B), ("region", _S),
         ("product_id", _L), ("available", _L), ("max_per_order", _L), ("min_ticket", _D), ("name", _S),

@@ -11,6 +11,7 @@ import pandas as pd
 TABLES = (
     "warehouses", "products", "packs", "costs", "retailers", "shop_orders", "order_lines",
     "stock_close", "price_lists", "price_actions", "scraped_listings", "targets",
+    "purchase_orders", "product_settings", "discounts", "market_listings",
 )
 
 
