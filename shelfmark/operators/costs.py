@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..config import DEFAULT_AS_OF
 from ..functions import rows_valid_at, ts
+from ..sources import Tables
 
 COST_COLUMNS = ["product_id", "from_at", "to_at", "wac1", "wac4", "wac_p"]
 
@@ -110,3 +111,9 @@ def commercial_minimums(minimum_prices: DataFrame, costs: DataFrame, *, as_of: _
     c = cost_as_of(costs, as_of=as_of).select("product_id", "wac1")
     return last.join(c, "product_id").filter(F.col("cmin") < max_over_cost * F.col("wac1")).select(
         "product_id", "region", "cmin", "set_at", "wac1")
+
+
+def run_commercial_minimums(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    entries = t.product_settings.select("product_id", F.explode("minimum_prices").alias("m")).select("product_id", "m.*")
+    return commercial_minimums(entries, t.costs)
