@@ -325,12 +325,12 @@ def apply_guardrails(decisions: DataFrame, ladders: DataFrame | None = None, min
     d = d.withColumn("_g", F.when(floor_ok, F.array(F.lit("ladder_floor"))).otherwise(guards)).withColumn(
         "new_price", F.when(floor_ok, F.col("_floor")).otherwise(p))
     p = F.col("new_price")
-    # The ceiling limits raises; a price held above the ladder is not cut here.
+    # The ceiling limits raises; a price held above the ladder is not cut here, nor raised.
     is_raise = (F.col("current_price").isNull() | (p > F.col("current_price"))) if "current_price" in d.columns \
         else F.lit(True)
     ceil_ok = (F.coalesce(F.col("status"), F.lit("")) != "Growing") & (p > F.col("_ceil")) & is_raise
     d = d.withColumn("_g", F.when(ceil_ok, F.array_append("_g", F.lit("ladder_ceiling"))).otherwise(F.col("_g"))) \
-        .withColumn("new_price", F.when(ceil_ok, F.col("_ceil")).otherwise(p))
+        .withColumn("new_price", F.when(ceil_ok, F.greatest("_ceil", "current_price") if "current_price" in d.columns else F.col("_ceil")).otherwise(p))
     p = F.col("new_price")
     cmin_ok = src.isin(SOURCE_PERIODIC, SOURCE_HOURLY) & (p < F.col("_cmin"))
     d = d.withColumn("_g", F.when(cmin_ok, F.array_append("_g", F.lit("commercial_minimum"))).otherwise(F.col("_g"))) \

@@ -2,15 +2,15 @@
 
 * :func:`daily_feature_snapshot` - the 08:00 wide feature table, one row per
   SKU row with stock or recent revenue, appended per day;
-* :func:`daily_price_reset` - morning price and cart decisions from the
+* :func:`daily_price_reset_from` - morning price and cart decisions from the
   snapshot and ladders, guarded, published and logged;
-* :func:`periodic_actions` - the midday and evening run that paces sales
+* :func:`periodic_actions_from` - the midday and evening run that paces sales
   against targets, moves prices and carts, switches discounts and respects
   daily action caps;
-* :func:`hourly_repricing` - the hourly run that raises prices on cost rises
+* :func:`hourly_repricing_from` - the hourly run that raises prices on cost rises
   and fast selling outside cooldowns.
 
-Decisions come back as rows shaped like the action log, so a run's output
+:mod:`shelfmark.plans.day` runs them against stored tables. Decisions come back as rows shaped like the action log, so a run's output
 can be appended to the log it reads.  Writers overwrite the partition of
 their source, day and run time, so a rerun of a run replaces its own rows.
 Intermediate tables that several consumers read are cut from their lineage
@@ -33,10 +33,10 @@ from ..operators.costs import cost_as_of
 from ..operators.decisions import ABOVE_TRACK, apply_guardrails, daily_cart_reset_from, markdown_from, step_price
 from ..operators.demand import abc_classes, intraday_share, order_size_percentiles, quarter_factor
 from ..operators.margin import margin_tiers
-from ..operators.market import effective_ladders_from, market_ladder_build, market_signals
+from ..operators.market import effective_ladders_from, market_ladder_build
 from ..operators.market_sources import set_minimums
 from ..operators.performance import (demand_benchmarks_from, demand_panel, in_stock_share, performance_status_from,
-                                     period_actuals)
+                                     period_actuals, turnover_target)
 from ..operators.prices import current_cart_rules, current_prices, target_margin_for
 from ..operators.publish import cohort_price_list_from
 from ..operators.sales import valid_lines
@@ -130,17 +130,6 @@ def daily_feature_snapshot(t: Tables, *, as_of: _dt.datetime = DEFAULT_AS_OF) ->
     )
 
 
-def write_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Append the day's snapshot; a rerun replaces that day's partition only."""
-    spark = snapshot.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        snapshot.write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
-
 # ---------------------------------------------------------------- daily reset
 
 
@@ -151,8 +140,8 @@ def _ladder_quantile(arr: Column, p: float) -> Column:
     return low + (high - low) * (at - F.floor(at))
 
 
-def daily_price_reset_from(snapshot: DataFrame, signals: DataFrame | None = None, *,
-                           as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def daily_price_reset_from(snapshot: DataFrame, signals: DataFrame | None = None, *, as_of: _dt.datetime = DEFAULT_AS_OF,
+                           overrides: DataFrame | None = None) -> DataFrame:
     """Morning price and cart decision per SKU row, guarded.
 
     1. No stock: the ladder's p25, p50 or p75 for class A, B or C.
@@ -209,13 +198,7 @@ def daily_price_reset_from(snapshot: DataFrame, signals: DataFrame | None = None
     )
     ladders = snapshot.select(*SKU, "price_tiers").filter(F.size("price_tiers") > 0)
     minimums = snapshot.select(*SKU, F.col("commercial_min").alias("cmin"))
-    return apply_guardrails(out, ladders=ladders, minimums=minimums).select(*LOG_COLUMNS, "guards")
-
-
-def daily_price_reset(t: Tables, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    snap = reliable_checkpoint(daily_feature_snapshot(t, as_of=as_of))
-    signals = market_signals(t.scraped_listings, as_of=as_of)
-    return daily_price_reset_from(snap, signals, as_of=as_of)
+    return apply_guardrails(out, ladders=ladders, minimums=minimums, overrides=overrides).select(*LOG_COLUMNS, "guards")
 
 
 def write_run(decisions: DataFrame, t: Tables, path: str, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> None:
@@ -241,31 +224,44 @@ def write_run(decisions: DataFrame, t: Tables, path: str, *, as_of: _dt.datetime
 # ---------------------------------------------------------------- action caps
 
 
-def todays_moves(price_actions: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Per SKU row: raises and cuts logged today before ``as_of`` (actual price
-    moves, whatever their label), the latest periodic raise and hourly change,
-    and whether a discount was tried today."""
-    start = _dt.datetime.combine(as_date(as_of), _dt.time())
-    a = price_actions.filter((F.col("created_at") >= ts(start)) & (F.col("created_at") < ts(as_of))).distinct()
+def _move_totals() -> list[Column]:
+    """What the caps and cooldowns look at in the log of a SKU row and day."""
     up, down = F.col("new_price") > F.col("current_price"), F.col("new_price") < F.col("current_price")
-    return a.groupBy(*SKU).agg(
+    changed = F.col("current_price").isNotNull() & ~F.col("new_price").eqNullSafe(F.col("current_price"))
+    return [
         F.count_if(F.coalesce(up, F.lit(False))).alias("raises_today"),
         F.count_if(F.coalesce(down, F.lit(False))).alias("cuts_today"),
         F.max(F.when(up & (F.col("source") == SOURCE_PERIODIC), F.col("created_at"))).alias("last_periodic_raise_at"),
-        F.max(F.when((F.col("source") == SOURCE_HOURLY) & ~F.col("new_price").eqNullSafe(F.col("current_price")),
-                     F.col("created_at"))).alias("last_hourly_change_at"),
+        F.max(F.when((F.col("source") == SOURCE_HOURLY) & changed, F.col("created_at"))).alias("last_hourly_change_at"),
         F.max(F.col("activate_sku_discount")).alias("sku_discount_tried"),
         F.max(F.col("activate_qd")).alias("qd_tried"),
         F.max_by("new_price", F.struct("created_at", "new_price")).alias("latest_logged_price"),
-    )
+    ]
+
+
+def todays_moves(price_actions: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per SKU row: raises and cuts logged today before ``as_of`` (actual price
+    moves, whatever their label), the latest periodic raise and hourly change,
+    and whether a discount was tried today."""
+    start = _dt.datetime.combine(as_date(as_of), _dt.time())
+    a = price_actions.filter((F.col("created_at") >= ts(start)) & (F.col("created_at") < ts(as_of))).distinct()
+    return a.groupBy(*SKU).agg(*_move_totals())
+
+
+def moves_before(price_actions: DataFrame, moments: DataFrame) -> DataFrame:
+    """As :func:`todays_moves`, for each of many ``moments`` (product_id,
+    warehouse_id, day, now): what that day's log held before ``now``."""
+    a = price_actions.distinct().withColumn("day", F.to_date("created_at"))
+    found = moments.select(*SKU, "day", "now").distinct().join(a, [*SKU, "day"]).filter(F.col("created_at") < F.col("now"))
+    return found.groupBy(*SKU, "now").agg(*_move_totals())
 
 
 # ---------------------------------------------------------------- periodic run
 
 
-def _pace_inputs(t: Tables, as_of: _dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """UTH units and buyers, typical pre-hour share, in-stock share and the
-    quarter factor per SKU row."""
+def pace_inputs(t: Tables, as_of: _dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
+    """UTH units and buyers, typical pre-hour share, in-stock share,
+    quarter factor and the units that would clear slow stock in time."""
     today = as_date(as_of)
     f = valid_lines(t.order_lines, t.shop_orders, as_of=hour_start(as_of), lookback_days=0).filter(
         F.col("day") == day_lit(today))
@@ -277,17 +273,20 @@ def _pace_inputs(t: Tables, as_of: _dt.datetime) -> tuple[DataFrame, DataFrame,
     iss = in_stock_share(t.order_lines, t.shop_orders, t.stock_close, t.products, as_of=as_of).select(
         *SKU, "in_stock_share")
     qf = quarter_factor(t.order_lines, t.shop_orders, t.products, as_of=as_of).select("cat", "factor")
-    return uth, share, iss, qf
+    clear = turnover_target(t.stock_close, t.order_lines, t.shop_orders, t.costs, as_of=as_of).select(*SKU, "target_units")
+    return uth, share, iss, qf, clear
 
 
 def periodic_actions_from(snapshot: DataFrame, uth: DataFrame, share: DataFrame, iss: DataFrame, qf: DataFrame,
-                          moves: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF, max_raises: int = 3,
-                          max_cuts: int = 3, slow_doh: float = 30.0, min_value: float = 200.0) -> DataFrame:
+                          clear: DataFrame, moves: DataFrame, *, as_of: _dt.datetime = DEFAULT_AS_OF, max_raises: int = 3,
+                          max_cuts: int = 3, slow_doh: float = 30.0, min_value: float = 200.0,
+                          overrides: DataFrame | None = None) -> DataFrame:
     """Midday and evening decisions within daily caps.
 
     Pace: with ``s = min(typical pre-hour share, in-stock share)`` the unit
     target is ``max(p80 * quarter * s, 4)`` and the buyer target
-    ``max(p80 buyers * s, 2)``; ratios above 1.1 grow, under 0.9 drop.
+    ``max(p80 buyers * s, 2)``, where slow stock asks for its turnover target
+    instead of p80 if that is more; ratios above 1.1 grow, under 0.9 drop.
     Branches, first match wins: unsellable stock is skipped; zero demand with
     stock, or slow stock (DOH > 30, value > 200, stocked yesterday), switches
     both discounts on, raises the cart to ``layer_3`` and marks down once a
@@ -299,9 +298,9 @@ def periodic_actions_from(snapshot: DataFrame, uth: DataFrame, share: DataFrame,
     become holds.
     """
     s = (snapshot.join(uth, SKU, "left").join(share, ["warehouse_id", "cat"], "left").join(iss, SKU, "left")
-         .join(qf, "cat", "left").join(moves, SKU, "left"))
+         .join(qf, "cat", "left").join(clear, SKU, "left").join(moves, SKU, "left"))
     sh = F.least(F.coalesce("typical_share", F.lit(1.0)), F.coalesce("in_stock_share", F.lit(1.0)))
-    tu = F.greatest(F.col("bench_units") * F.coalesce("factor", F.lit(1.0)) * sh, F.lit(4.0))
+    tu = F.greatest(F.greatest(F.col("bench_units") * F.coalesce("factor", F.lit(1.0)), F.col("target_units")) * sh, F.lit(4.0))
     tr = F.greatest(F.col("bench_retailers") * sh, F.lit(2.0))
     ur = F.coalesce(F.col("uth_units"), F.lit(0)) / tu
     rr = F.coalesce(F.col("uth_retailers"), F.lit(0)) / tr
@@ -359,13 +358,7 @@ def periodic_actions_from(snapshot: DataFrame, uth: DataFrame, share: DataFrame,
         "unit_ratio", "retailer_ratio")
     ladders = snapshot.select(*SKU, "price_tiers").filter(F.size("price_tiers") > 0)
     minimums = snapshot.select(*SKU, F.col("commercial_min").alias("cmin"))
-    return apply_guardrails(out, ladders=ladders, minimums=minimums).select(*LOG_COLUMNS, "unit_ratio", "retailer_ratio", "guards")
-
-
-def periodic_actions(t: Tables, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    snap = reliable_checkpoint(daily_feature_snapshot(t, as_of=as_of))
-    uth, share, iss, qf = _pace_inputs(t, as_of)
-    return periodic_actions_from(snap, uth, share, iss, qf, todays_moves(t.price_actions, as_of=as_of), as_of=as_of)
+    return apply_guardrails(out, ladders=ladders, minimums=minimums, overrides=overrides).select(*LOG_COLUMNS, "unit_ratio", "retailer_ratio", "guards")
 
 
 # ---------------------------------------------------------------- hourly run
@@ -373,9 +366,19 @@ def periodic_actions(t: Tables, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataF
 
 def hourly_repricing_from(snapshot: DataFrame, uth: DataFrame, last_hour: DataFrame, share: DataFrame,
                           cost_now: DataFrame, cost_morning: DataFrame, moves: DataFrame, *,
-                          as_of: _dt.datetime = DEFAULT_AS_OF, cost_rise: float = 0.005, max_raises: int = 3,
-                          slow_doh: float = 30.0) -> DataFrame:
-    """Hourly raises.
+                          as_of: _dt.datetime = DEFAULT_AS_OF, overrides: DataFrame | None = None) -> DataFrame:
+    """Hourly decisions for every row of the snapshot; see :func:`decide_hourly`."""
+    s = (snapshot.join(uth, SKU, "left").join(last_hour, SKU, "left").join(share, ["warehouse_id", "cat"], "left")
+         .join(cost_now.select("product_id", F.col("wac_p").alias("wac_now")), "product_id", "left")
+         .join(cost_morning.select("product_id", F.col("wac_p").alias("wac_morning")), "product_id", "left")
+         .join(moves, SKU, "left")).withColumn("now", ts(as_of))
+    return decide_hourly(s, snapshot, overrides=overrides)
+
+
+def decide_hourly(s: DataFrame, snapshot: DataFrame, *, cost_rise: float = 0.005, max_raises: int = 3,
+                  slow_doh: float = 30.0, overrides: DataFrame | None = None) -> DataFrame:
+    """Hourly raises for rows of ``snapshot`` with their live features at ``now``;
+    a SKU row may come with several hours.
 
     Triggers: the cost rose more than 0.5% since the morning (the price is
     lifted to at least the lowest margin tier over the new cost); UTH and
@@ -386,33 +389,30 @@ def hourly_repricing_from(snapshot: DataFrame, uth: DataFrame, last_hour: DataFr
     ``[max(0.01 tm, 0.0025), min(0.6 tm, 0.03)]``.  At most ``max_raises``
     raises a day.
     """
-    s = (snapshot.join(uth, SKU, "left").join(last_hour, SKU, "left").join(share, ["warehouse_id", "cat"], "left")
-         .join(cost_now.select("product_id", F.col("wac_p").alias("wac_now")), "product_id", "left")
-         .join(cost_morning.select("product_id", F.col("wac_p").alias("wac_morning")), "product_id", "left")
-         .join(moves, SKU, "left"))
     bench = F.greatest(F.col("bench_units"), F.lit(1.0))
     uth_target = F.greatest(bench * F.coalesce(F.col("uth_unit_share"), F.lit(0.0)), F.lit(2.0))
     lh_target = F.greatest(bench * F.coalesce(F.col("last_hour_unit_share"), F.lit(0.0)), F.lit(1.0))
     ur = F.coalesce(F.col("uth_units"), F.lit(0)) / uth_target
     lr = F.coalesce(F.col("last_hour_units"), F.lit(0)) / lh_target
     rose = F.coalesce(F.col("wac_now") > F.col("wac_morning") * (1 + cost_rise), F.lit(False))
-    cool = (F.coalesce(F.col("last_hourly_change_at") >= ts(as_of - _dt.timedelta(hours=1)), F.lit(False))
-            | F.coalesce(F.col("last_periodic_raise_at") >= ts(as_of - _dt.timedelta(hours=2)), F.lit(False)))
+    cool = (F.coalesce(F.col("last_hourly_change_at") >= F.col("now") - F.expr("INTERVAL 1 HOUR"), F.lit(False))
+            | F.coalesce(F.col("last_periodic_raise_at") >= F.col("now") - F.expr("INTERVAL 2 HOURS"), F.lit(False)))
     growing = (ur > 1.1) & (lr > 1.1) & ~cool & ~((F.col("doh") > slow_doh) & (F.col("doh") < DOH_NO_RATE))
     capped = F.coalesce(F.col("raises_today"), F.lit(0)) >= max_raises
     p, w, tm = F.col("price"), F.coalesce(F.col("wac_now"), F.col("wac")), F.col("tm")
     tier1 = F.coalesce(F.try_element_at("margin_tiers", F.lit(1)), tm)
-    cost_price = quarter_round(F.greatest(p, w / (1 - F.greatest(tier1, F.lit(0.0)))))
+    raised = lambda price: F.greatest(p, quarter_round(price))   # rounding never makes a raise a cut
+    cost_price = raised(w / (1 - F.greatest(tier1, F.lit(0.0))))
     nxt = F.array_min(F.filter("price_tiers", lambda x: x > p * 1.005))
     m0 = 1 - w / p
     half = (1 - w / nxt - m0) / 2
     step = F.least(F.greatest(F.coalesce(half, F.lit(0.0)), F.greatest(0.01 * tm, F.lit(0.0025))),
                    F.least(0.6 * tm, F.lit(0.03)))
-    growth_price = quarter_round(w / (1 - (m0 + step)))
+    growth_price = raised(w / (1 - (m0 + step)))
     new = (F.when(capped, p).when(rose, cost_price).when(growing, growth_price).otherwise(p))
     reason = F.when(capped, "cap").when(rose, "cost_rise").when(growing, "fast_selling").otherwise("none")
     out = s.filter(p.isNotNull() & (w > 0)).select(
-        F.lit(SOURCE_HOURLY).alias("source"), F.lit(as_of).cast("timestamp_ntz").alias("created_at"), *SKU,
+        F.lit(SOURCE_HOURLY).alias("source"), F.col("now").alias("created_at"), *SKU,
         "cohort_id", p.alias("current_price"), new.alias("new_price"), F.col("cart_rule").alias("current_cart_rule"),
         F.col("cart_rule").alias("new_cart_rule"), F.when(growing, "Growing").otherwise(F.col("status")).alias("status"),
         F.when(new > p, "increase").otherwise("hold").alias("action"), reason.alias("reason"),
@@ -420,7 +420,7 @@ def hourly_repricing_from(snapshot: DataFrame, uth: DataFrame, last_hour: DataFr
         rose.alias("cost_led"))
     ladders = snapshot.select(*SKU, "price_tiers").filter(F.size("price_tiers") > 0)
     minimums = snapshot.select(*SKU, F.col("commercial_min").alias("cmin"))
-    return apply_guardrails(out, ladders=ladders, minimums=minimums).select(*LOG_COLUMNS, "guards")
+    return apply_guardrails(out, ladders=ladders, minimums=minimums, overrides=overrides).select(*LOG_COLUMNS, "guards")
 
 
 def hourly_inputs(t: Tables, as_of: _dt.datetime):
@@ -436,27 +436,8 @@ def hourly_inputs(t: Tables, as_of: _dt.datetime):
     return uth, lh, share, cost_as_of(t.costs, as_of=as_of), cost_as_of(t.costs, as_of=morning)
 
 
-def hourly_repricing(t: Tables, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    snap = reliable_checkpoint(daily_feature_snapshot(t, as_of=as_of))
-    uth, lh, share, now, morning = hourly_inputs(t, as_of)
-    return hourly_repricing_from(snap, uth, lh, share, now, morning, todays_moves(t.price_actions, as_of=as_of),
-                                 as_of=as_of)
-
-
 # ---------------------------------------------------------------- entry points
 
 
 def run_daily_feature_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return daily_feature_snapshot(Tables(spark, root))
-
-
-def run_daily_price_reset(spark: SparkSession, root: str) -> DataFrame:
-    return daily_price_reset(Tables(spark, root))
-
-
-def run_periodic_actions(spark: SparkSession, root: str) -> DataFrame:
-    return periodic_actions(Tables(spark, root))
-
-
-def run_hourly_repricing(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_repricing(Tables(spark, root))

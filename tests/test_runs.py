@@ -1,9 +1,11 @@
 """Scheduled runs: grain, log shape, rule branches and guard invariants on the small tables."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.plans import runs
+from shelfmark.plans import day, runs
 from shelfmark.sources import SCHEMAS, Tables
 from shelfmark.streaming import reprice
 
@@ -42,26 +44,53 @@ def test_daily_reset_moves_follow_the_rules(spark, snapshot):
             assert r.new_price == pytest.approx(r.current_price) or r.current_price is None
 
 
-def test_periodic_run_respects_caps(spark, sf001):
-    t = Tables(spark, sf001)
-    rows = _check_log(runs.periodic_actions(t), "periodic")
-    moves = {(r.product_id, r.warehouse_id): r for r in runs.todays_moves(t.price_actions).collect()}
+def test_a_day_of_runs_shares_its_snapshot_and_log(spark, sf001, tmp_path):
+    t, path = Tables(spark, sf001), str(tmp_path)
+    at = lambda hour: dt.datetime(2026, 6, 30, hour)
+    fixed = spark.createDataFrame([(p, 77.0, 5) for p in [r.product_id for r in t.products.limit(3).collect()]],
+                                  "product_id long, fixed_price double, fixed_cart long")
+    morning = _check_log(day.morning_run(t, path, as_of=at(8), overrides=fixed), "daily")
+    assert {r.new_price for r in morning if "fixed_price" in r.guards} <= {77.0}
+    before = runs.todays_moves(t.price_actions, as_of=at(12)).agg(F.sum("raises_today"), F.sum("cuts_today")).first()
+    after = runs.todays_moves(day.action_log(t, path), as_of=at(12)).agg(F.sum("raises_today"), F.sum("cuts_today")).first()
+    assert sum(after) > sum(x or 0 for x in before)      # the caps see what the morning did
+    _check_log(day.periodic_run(t, path, as_of=at(12)), "periodic")
+    moves = {(r.product_id, r.warehouse_id): r for r in runs.todays_moves(day.action_log(t, path), as_of=at(15)).collect()}
+    rows = _check_log(day.periodic_run(t, path, as_of=at(15)), "periodic")
     for r in rows:
         m = moves.get((r.product_id, r.warehouse_id))
         if m is not None and m.raises_today >= 3 and not r.guards:
             assert r.action != "increase"
+    hourly = _check_log(day.hourly_run(t, path, as_of=at(16)), "hourly")
+    assert all(r.action in ("increase", "hold") for r in hourly)
+    logged = {(r.source, r.created_at.hour) for r in spark.read.parquet(f"{path}/action_log").select("source", "created_at").distinct().collect()}
+    assert logged == {("daily", 8), ("periodic", 12), ("periodic", 15), ("hourly", 16)}
+    assert len(list((tmp_path / "snapshots").glob("version=*"))) == 1      # later runs built none
+    assert spark.read.parquet(f"{path}/price_list").count() > 0
 
 
-def test_hourly_run_only_raises(spark, sf001):
-    rows = _check_log(runs.hourly_repricing(Tables(spark, sf001)), "hourly")
-    assert all(r.action in ("increase", "hold") or r.guards for r in rows)
+def test_many_hours_are_decided_as_one_hour_is(spark, sf001, snapshot):
+    t = Tables(spark, sf001)
+    t._frames["price_actions"] = t.price_actions.limit(0)
+    inputs = runs.hourly_inputs(t, runs.DEFAULT_AS_OF)
+    alone = runs.hourly_repricing_from(snapshot, *inputs, runs.todays_moves(t.price_actions))
+    other = dt.datetime(2026, 6, 29, 12)
+    hours = snapshot.select("product_id", "warehouse_id", F.explode(F.array(F.lit(runs.DEFAULT_AS_OF), F.lit(other))).alias("now"))
+    both = reprice.decide_hours(hours.withColumn("now", F.col("now").cast("timestamp_ntz")), t, snapshot)
+    key = lambda r: (r.product_id, r.warehouse_id)
+    want = {key(r): (r.new_price, r.reason, r.action) for r in alone.collect()}
+    got = {key(r): (r.new_price, r.reason, r.action) for r in both.filter(F.col("created_at") == F.lit(runs.DEFAULT_AS_OF)).collect()}
+    assert got == want and both.count() == 2 * len(want)
 
 
-def test_stream_reprice_logs_each_batch_once(spark, data_dir):
+def test_stream_reprice_logs_each_hour_once(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
-    first = reprice.run_stream_reprice(spark, root).count()
-    again = reprice.run_stream_reprice(spark, root).count()
-    assert first == again
+    log = reprice.stream_reprice(spark, root, str(tmp_path))
+    keys = ["product_id", "warehouse_id", "created_at"]
+    first = log.count()
+    assert first and log.select(*keys).distinct().count() == first
+    assert log.select("created_at").distinct().count() > 2000
+    assert reprice.stream_reprice(spark, root, str(tmp_path)).count() == first
 
 
 def test_hourly_prices_keep_to_the_commercial_minimum(spark, sf001, snapshot):
