@@ -4,8 +4,8 @@ Markup is stripped into lines, one for each block element. Lines of menus,
 adverts, comments and the like count as empty; markup without text makes no
 line. The text lengths summed over a sliding window of lines surge in running
 text and dive to nothing where it ends; the text between two dives is kept if it
-surges. Article elements are a hint: their edges count as dives, and what they
-hold needs no surge.
+surges. Article elements are a hint: their edges count as dives, and text in them
+weighs more.
 """
 
 from __future__ import annotations
@@ -20,26 +20,35 @@ from pyspark.sql import functions as F
 
 WINDOW = 3      # lines summed
 SURGE = 80      # characters in a window that mark running text, or the page's most if it has fewer
+ARTICLE = 80    # weight of a character inside an article element
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meta q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split())
 RAW = frozenset("script style noscript template iframe textarea title svg math object".split())
-# Elements, and words in class, id or role, that hold no article text.
+# Elements, and names in class, id or role, that hold no article text. A longer name
+# counts by its first part (sidebar-left), or by its last after a word for a place
+# (site-header); has-sidebar describes something else.
 ASIDE = frozenset("head nav header footer aside form menu dialog button select fieldset".split()) | RAW
 ASIDE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav navbar "
     "navigation breadcrumb breadcrumbs header footer masthead cookie cookies consent notice notices alert popup modal "
     "overlay comment comments respond disqus reply replies share sharing social related recommended newsletter subscribe "
     "subscription signup login search pagination pager toolbar widget complementary contentinfo".split())
+PLACES = frozenset("site page main global top bottom left right primary secondary mobile desktop floating sticky".split())
 MAIN = frozenset(("article", "main"))
 END_OPTIONAL = frozenset("p li dt dd tr td th option".split())
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)|[^<]+|<", re.S)
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-WORD = re.compile(r"[a-z]+")
+PARTS = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
+
+
+def names_aside(name: str) -> bool:
+    parts = [p.rstrip("0123456789").lower() for p in PARTS.split(name) if p]
+    return bool(parts) and (parts[0] in ASIDE_WORDS or parts[-1] in ASIDE_WORDS and all(p in PLACES for p in parts[:-1]))
 
 
 def is_aside(name: str, attributes: str) -> bool:
@@ -47,7 +56,7 @@ def is_aside(name: str, attributes: str) -> bool:
         return True
     if name in MAIN and not attributes or name in ("html", "body"):
         return False
-    return any(w in ASIDE_WORDS for m in NAMED.findall(attributes) for w in WORD.findall("".join(m).lower()))
+    return any(names_aside(w) for m in NAMED.findall(attributes) for w in "".join(m).split())
 
 
 def lines_of(page: str) -> list[tuple[str, bool, bool, bool]]:
@@ -127,9 +136,9 @@ def main_text(page: str | None) -> str:
             gap = 0
         elif text or left_out:
             gap += 1
-    marked = any(inside for inside, _ in runs)
-    surge = SURGE if marked else min(SURGE, max((surge_of(texts) for _, texts in runs), default=0))
-    return "\n\n".join(t for inside, texts in runs if inside or surge_of(texts) >= surge for t in texts if t)
+    scores = [surge_of(texts) * (ARTICLE if inside else 1) for inside, texts in runs]
+    least = min(SURGE, max(scores, default=0))
+    return "\n\n".join(t for (_, texts), score in zip(runs, scores) if score >= least for t in texts if t)
 
 
 def extract(pages: DataFrame) -> DataFrame:

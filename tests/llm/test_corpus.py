@@ -202,6 +202,10 @@ def test_running_text_is_found_without_article_elements():
     page = f"<body><div>Skip</div>{menu}<h1>A title</h1>{figure}<p>{long}</p>{figure}<p>The end.</p>{menu}<div>Imprint</div></body>"
     assert extract.main_text(page) == f"A title\n\n{long}\n\nThe end."
     # Running text beside an article element counts, short lines there do not.
+    for name in ("content has-sidebar", "post has-comments no-ads", "shared-ideas"):
+        assert extract.main_text(f'<div class="{name}"><p>{long}</p></div><div class="sidebar-left">{long}</div>') == long
+    for name in ("site-header", "sidebar2", "comments_area", "ad", "mainNav", "x related-posts"):
+        assert extract.main_text(f'<p>{long}</p><div class="{name}">{long}</div>') == long
     assert extract.main_text(f"<article><p>Short</p></article><div>{long}</div>{menu}<div>Imprint</div>") == f"Short\n\n{long}"
 
 
