@@ -27,7 +27,7 @@ COVERED = 80              # a phrase goes if a longer one has this percentage of
 TOP = 2000
 STOPS = np.isin(np.arange(256), [10, 11, 12, 13, *b".,;:!?"])
 GAPS = WHITE | STOPS
-HELD_WORDS = 2_000_000    # words whose pairs or edges a task counts at once
+HELD_WORDS = 750_000      # words whose pairs or edges a task counts at once
 SIEVE_BITS = 26           # bits (log2) of the sieve of frequent pairs: 8 MB
 SIEVE_BLOCK = 1 << 13     # bytes of the sieve that travel as one row
 SALTS = 64
@@ -60,6 +60,7 @@ def count_short(texts: DataFrame, min_count: int) -> DataFrame:
             yield pa.record_batch(
                 [pa.array(keys.view(np.int64)), langs.take(pa.array(at)), words.take(pa.array(at)), pa.array(np.bincount(which, counts).astype(np.int64))],
                 names=["key", "lang", "word", "c"])
+            del words, langs, which
             pairs, counts = np.unique(np.concatenate([h[4] for h in held]), return_counts=True)
             none = lambda kind: pa.nulls(len(pairs), kind)
             yield pa.record_batch([pa.array(pairs.view(np.int64)), none(pa.string()), none(pa.binary()), pa.array(counts)], names=["key", "lang", "word", "c"])
