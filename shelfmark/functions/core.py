@@ -176,9 +176,9 @@ def overlap_join(
     return met.select(*left.columns, *[F.col(f"_r_{x}").alias(x) for x in rest])
 
 
-def running_total(df: DataFrame, value: str, tie: str, name: str = "running", buckets: int = 200) -> DataFrame:
+def running_total(df: DataFrame, value: str, tie: str, name: str = "running", by: Iterable[str] = (), buckets: int = 200) -> DataFrame:
     """``df`` with the running sum of ``value`` from the largest down, the row's own
-    included; equal values follow ``tie``.
+    included, for each group of ``by``; equal values follow ``tie``.
 
     Rows are cut into buckets of similar values, summed up inside each and moved
     by the sum of the buckets before, so no single task sorts the whole table.
@@ -186,16 +186,16 @@ def running_total(df: DataFrame, value: str, tie: str, name: str = "running", bu
     """
     from pyspark.sql.window import Window
 
-    v, steps = F.col(value), [i / buckets for i in range(1, buckets)]
+    v, steps, by = F.col(value), [i / buckets for i in range(1, buckets)], list(by)
     cuts = df.filter(v != 0).agg(F.percentile_approx(v, steps)).first()[0] or []
     above = F.array(*[F.lit(float(c)) for c in sorted(set(cuts))]).cast("array<double>")
     cut = df.withColumn("_bucket", F.size(F.filter(above, lambda c: c > v)) + F.when(v > 0, 0).otherwise(1))
-    sums = cut.groupBy("_bucket").agg(F.sum(v).alias("_sum"))
-    before = F.sum("_sum").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sums.select("_bucket", F.coalesce(before, F.lit(0.0)).alias("_before"))
-    own = F.sum(v).over(Window.partitionBy("_bucket").orderBy(v.desc(), F.col(tie)).rowsBetween(Window.unboundedPreceding, 0))
+    sums = cut.groupBy(*by, "_bucket").agg(F.sum(v).alias("_sum"))
+    before = F.sum("_sum").over(Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sums.select(*by, "_bucket", F.coalesce(before, F.lit(0.0)).alias("_before"))
+    own = F.sum(v).over(Window.partitionBy(*by, "_bucket").orderBy(v.desc(), F.col(tie)).rowsBetween(Window.unboundedPreceding, 0))
     some, none = cut.filter(v != 0).withColumn("_own", own), cut.filter(v == 0).withColumn("_own", F.lit(0.0))
-    return some.unionByName(none).join(F.broadcast(offsets), "_bucket").select(
+    return some.unionByName(none).join(offsets, [*by, "_bucket"]).select(
         *df.columns, (F.col("_before") + F.col("_own")).alias(name))
 
 

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..config import DEFAULT_AS_OF, DEFAULT_TARGET_MARGIN, SOURCE_DAILY, SOURCE_HOURLY, SOURCE_PERIODIC
-from ..functions import as_date, day_lit, div, quarter_round, ts
+from ..functions import as_date, day_lit, div, quarter_round, running_total, ts
+from ..session import reliable_checkpoint
 from ..sources import Tables
 from .costs import cost_as_of
-from .demand import abc_classes, order_size_percentiles, value_to_weight
+from .demand import order_size_percentiles, value_to_weight
 from .margin import margin_tiers, optimal_margin
 from .market import effective_ladders, position_of, competitor_price_bands
 from .market_sources import set_minimums
@@ -421,23 +422,32 @@ def wholesale_prices_from(rows: DataFrame, *, exceptions: DataFrame | None = Non
                     price.alias("wholesale_price"))
 
 
+def revenue_tiers(order_lines, shop_orders, warehouses, *, as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """``(region, product_id, tier)``: products by their running share of the region's
+    revenue, the largest first and their own included: under 30%, 60% and 80%, and the rest."""
+    sold = valid_lines(order_lines, shop_orders, as_of=as_of, lookback_days=days).join(
+        F.broadcast(warehouses.select("warehouse_id", "region")), "warehouse_id")
+    nmv = reliable_checkpoint(sold.groupBy("region", "product_id").agg(F.sum("nmv").alias("nmv")))
+    ranked = running_total(nmv, "nmv", "product_id", by=["region"]).join(nmv.groupBy("region").agg(F.sum("nmv").alias("total")), "region")
+    share = div(F.col("running"), F.col("total"))
+    return ranked.select("region", "product_id", F.when(share < 0.3, 1).when(share < 0.6, 2).when(share < 0.8, 3).otherwise(4).alias("tier"))
+
+
 def wholesale_prices(order_lines, shop_orders, packs, products, costs, targets, warehouses, *,
                      as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Wholesale unit prices per SKU row; the revenue tier is the ABC class
-    (A=1, B=2, C=3, unranked 4)."""
+    """Wholesale unit prices per SKU row by the product's revenue tier in the region."""
     from .prices import target_margin_for
 
     cur = realised_prices(order_lines, shop_orders, costs, as_of=as_of, days=30).filter(F.col("wac") > 0)
-    abc = abc_classes(order_lines, shop_orders, as_of=as_of).select(*SKU, "class")
+    tiers = revenue_tiers(order_lines, shop_orders, warehouses, as_of=as_of)
     vtw = value_to_weight(order_lines, shop_orders, packs, products, warehouses, as_of=as_of).select(
         *SKU, (F.col("ratio") < 1).alias("low_value"))
     wh = F.broadcast(warehouses.select("warehouse_id", "region"))
-    r = cur.join(abc, SKU, "left").join(vtw, SKU, "left").join(wh, "warehouse_id").join(
+    r = cur.join(vtw, SKU, "left").join(wh, "warehouse_id").join(tiers, ["region", "product_id"], "left").join(
         products.select("product_id", "brand", "cat"), "product_id", "left")
     brand_tm, cat_tm = target_margin_for(targets, as_of=as_of)
     r = r.join(brand_tm, ["region", "brand", "cat"], "left").join(cat_tm, ["region", "cat"], "left")
-    tier = F.when(F.col("class") == "A", 1).when(F.col("class") == "B", 2).when(F.col("class") == "C", 3).otherwise(4)
-    r = r.withColumn("tier", tier).withColumn("tm", F.coalesce("tm", "cat_tm", F.lit(DEFAULT_TARGET_MARGIN))) \
+    r = r.withColumn("tier", F.coalesce("tier", F.lit(4))).withColumn("tm", F.coalesce("tm", "cat_tm", F.lit(DEFAULT_TARGET_MARGIN))) \
         .withColumn("retail_price", F.col("price"))
     return wholesale_prices_from(r)
 

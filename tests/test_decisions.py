@@ -131,3 +131,15 @@ def test_decision_jobs_keep_their_grain(spark, sf001):
         n = df.count()
         assert n > 0, run.__name__
         assert df.select(*key).distinct().count() == n, run.__name__
+
+
+def test_revenue_tiers_follow_the_running_share_of_each_region(spark):
+    from test_supply_and_market_sources import AS_OF, day, table
+
+    # Region A sells 29, 30, 20, 11 and 10 percent; region B one product. One order line each.
+    sales = [(1, 1, 30.0), (2, 1, 29.0), (3, 1, 20.0), (4, 1, 11.0), (5, 1, 10.0), (1, 2, 5.0)]
+    orders = [dict(order_id=i, retailer_id=7, warehouse_id=w, created_at=day(20), status_id=6, channel="retailer", loaded_at=day(20)) for i, (_, w, _) in enumerate(sales)]
+    lines = [dict(order_id=i, product_id=p, pack_id=p, warehouse_id=w, item_count=1, buc=1, total_price=v, created_at=day(20), loaded_at=day(20)) for i, (p, w, v) in enumerate(sales)]
+    places = table(spark, "warehouses", dict(warehouse_id=1, region="A"), dict(warehouse_id=2, region="B"))
+    got = dc.revenue_tiers(table(spark, "order_lines", *lines), table(spark, "shop_orders", *orders), places, as_of=AS_OF).collect()
+    assert {(r.region, r.product_id): r.tier for r in got} == {("A", 1): 2, ("A", 2): 2, ("A", 3): 3, ("A", 4): 4, ("A", 5): 4, ("B", 1): 4}
