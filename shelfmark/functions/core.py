@@ -95,7 +95,7 @@ def interval_lookup(
     bin_days: int = 7,
 ) -> DataFrame:
     """Left-join each fact to the interval row of its key that contains
-    ``facts[t_col]`` (half-open ``from <= t < to``, NULL ``to`` open-ended; J3).
+    ``facts[t_col]`` (half-open ``from <= t < to``, NULL ``to`` open-ended).
 
     The range condition is turned into an equi-join: every interval is
     expanded to the ``bin_days``-wide time bins it touches and the join runs
