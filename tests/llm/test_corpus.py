@@ -242,3 +242,36 @@ def test_language_model_probabilities_sum_to_one(spark):
     # From u to w: p(w|u) p(end|w) / p(end|u). That has the eigenvalues of p(w|u), the largest of which is 1.
     steps = [[p[f"{u} {w}"] / (p[f"{u} "] if u else 1) if w or not u else 1 for w in words] for u in words]
     assert max(abs(np.linalg.eigvals(np.array(steps)))) == pytest.approx(1)
+
+
+def test_tables_are_drawn_from_their_exact_distribution():
+    def seated(sizes, left):
+        """Number of tables and weight of every way to seat ``left`` more customers."""
+        if not left:
+            yield len(sizes), 1.0
+            return
+        for i, size in enumerate(sizes):
+            for t, w in seated([*sizes[:i], size + 1, *sizes[i + 1:]], left - 1):
+                yield t, w * (size - language_model.DISCOUNT)
+        yield from seated([*sizes, 1], left - 1)
+
+    rng, ways, draws = np.random.default_rng(1), language_model.seatings(), 100_000
+    for n, fresh in [(2, 0.5), (5, 0.1), (7, 3.0)]:
+        exact = np.zeros(n + 1)
+        for t, w in seated([], n):
+            exact[t] += w * fresh ** t
+        got = np.bincount(language_model.seat(np.full(draws, n), np.full(draws, fresh), ways, rng), minlength=n + 1) / draws
+        assert got == pytest.approx(exact / exact.sum(), abs=0.01)
+    # The two ways to draw agree where they meet.
+    limit = language_model.TABLED
+    for fresh in (0.01, 5.0, 500.0, 50_000.0):
+        few, many = (language_model.seat(np.full(draws, n), np.full(draws, fresh), ways, rng).mean() for n in (limit, limit + 1))
+        assert many == pytest.approx(few, rel=0.015)
+
+
+def test_spelling_probabilities_sum_to_one():
+    cells, n = np.unique(language_model.letters([b"hello", b"help", b"world", b"word", "é".encode()] * 3)[0], return_counts=True)
+    table = language_model.fill_spelling(cells, language_model.spelling_sample(cells, n, 1))
+    assert (10.0 ** table.reshape(-1, 256)).sum(axis=1) == pytest.approx(1, abs=1e-4)
+    likely, unlikely = language_model.spell([b"help", b"zqxj"], table)
+    assert likely > unlikely + 3
