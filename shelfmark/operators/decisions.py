@@ -26,6 +26,7 @@ from .demand import order_size_percentiles, value_to_weight
 from .margin import margin_tiers, optimal_margin
 from .market import effective_ladders, position_of, competitor_price_bands
 from .market_sources import set_minimums
+from .prices import target_margin_for
 from .performance import days_on_hand_now, demand_panel, demand_benchmarks_from, performance_status_from, period_actuals
 from .sales import valid_lines
 from .stock import zero_demand_skus
@@ -99,6 +100,16 @@ def realised_prices(order_lines, shop_orders, costs, *, as_of: _dt.datetime = DE
                     F.when(F.col("wac") > 0, _margin(F.col("wac"), price)).alias("margin"))
 
 
+def with_target_margin(rows: DataFrame, products, targets, warehouses, *, as_of: _dt.datetime) -> DataFrame:
+    """SKU rows with their ``region`` and target margin ``tm``: the brand's in its
+    category and region, else the category's, else the default."""
+    brand_tm, cat_tm = target_margin_for(targets, as_of=as_of)
+    names = products.select("product_id", "brand", "cat").dropDuplicates(["product_id"])
+    j = (rows.join(F.broadcast(warehouses.select("warehouse_id", "region")), "warehouse_id").join(names, "product_id", "left")
+         .join(brand_tm, ["region", "brand", "cat"], "left").join(cat_tm, ["region", "cat"], "left"))
+    return j.select(*rows.columns, "region", F.coalesce("tm", "cat_tm", F.lit(DEFAULT_TARGET_MARGIN)).alias("tm"))
+
+
 def step_prices(scraped_listings, costs, order_lines, shop_orders, products, packs, targets, warehouses, *,
                 as_of: _dt.datetime = DEFAULT_AS_OF, steps: tuple[int, ...] = (-2, -1, 1, 2),
                 policy: str = SOURCE_DAILY) -> DataFrame:
@@ -106,10 +117,10 @@ def step_prices(scraped_listings, costs, order_lines, shop_orders, products, pac
     policy's minimum gap (the what-if table behind the decision jobs)."""
     lad = effective_ladders(scraped_listings, costs, products, packs, targets, warehouses, order_lines, shop_orders,
                             as_of=as_of).filter(F.size("price_tiers") > 0)
-    cur = realised_prices(order_lines, shop_orders, costs, as_of=as_of)
+    cur = with_target_margin(realised_prices(order_lines, shop_orders, costs, as_of=as_of), products, targets, warehouses,
+                             as_of=as_of)
     j = cur.join(lad, SKU).withColumn("steps", F.explode(F.array(*[F.lit(s) for s in steps])))
-    tm = F.lit(DEFAULT_TARGET_MARGIN)
-    new = step_price(F.col("price"), F.col("price_tiers"), F.col("steps"), F.col("wac"), tm,
+    new = step_price(F.col("price"), F.col("price_tiers"), F.col("steps"), F.col("wac"), F.col("tm"),
                      min_gap=MIN_GAP.get(policy, 0.25), cap_cuts=policy == SOURCE_PERIODIC)
     return j.select(*SKU, "steps", "price", "wac", "ladder_source", new.alias("new_price"))
 
@@ -179,18 +190,23 @@ def markdown_from(rows: DataFrame, *, share_of_tm: float = 0.25, cost_floor: flo
     )
 
 
-def markdown_prices(order_lines, shop_orders, costs, stock_close, products, warehouses, *,
+def with_minimum(rows: DataFrame, product_settings, costs, *, as_of: _dt.datetime) -> DataFrame:
+    """``rows`` with the commercial minimum of their product and region, ``cmin``."""
+    least = set_minimums(product_settings, costs, as_of=as_of).withColumnRenamed("minimum", "cmin")
+    return rows.join(least, ["product_id", "region"], "left")
+
+
+def markdown_prices(order_lines, shop_orders, costs, stock_close, products, warehouses, targets, product_settings, *,
                     as_of: _dt.datetime = DEFAULT_AS_OF, slow_doh: float = 30.0) -> DataFrame:
     """Slow SKU rows (zero demand, or more than ``slow_doh`` days of stock)
-    get one markdown step."""
+    get one markdown step, but not below their commercial minimum."""
     doh = days_on_hand_now(order_lines, shop_orders, stock_close, as_of=as_of)
     zero = zero_demand_skus(order_lines, shop_orders, stock_close, products, as_of=as_of).select(*SKU)
     slow = doh.filter((F.col("doh") > slow_doh) & (F.col("doh") < 999)).select(*SKU).unionByName(zero).distinct()
     cur = realised_prices(order_lines, shop_orders, costs, as_of=as_of, days=30)
     tiers = margin_tiers(order_lines, shop_orders, costs, warehouses, as_of=as_of).select(*SKU, "margin_tiers")
-    rows = slow.join(cur, SKU).join(tiers, SKU, "left").withColumn("tm", F.lit(DEFAULT_TARGET_MARGIN)).withColumn(
-        "cmin", F.lit(None).cast("double"))
-    return markdown_from(rows)
+    rows = with_target_margin(slow.join(cur, SKU).join(tiers, SKU, "left"), products, targets, warehouses, as_of=as_of)
+    return markdown_from(with_minimum(rows, product_settings, costs, as_of=as_of))
 
 
 # ---------------------------------------------------------------- position matrix
@@ -240,8 +256,8 @@ def position_matrix_from(rows: DataFrame, *, clamp: tuple[float, float] = (0.1,
                     act.alias("action"))
 
 
-def position_matrix_prices(scraped_listings, costs, order_lines, shop_orders, products, packs, targets, warehouses, *,
-                           as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def position_matrix_prices(scraped_listings, costs, order_lines, shop_orders, products, packs, targets, warehouses,
+                           product_settings, *, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Position-matrix prices; achievement is the last 7 days' units over the
     weekly mean of the 28 days before."""
     today = as_date(as_of)
@@ -251,14 +267,14 @@ def position_matrix_prices(scraped_listings, costs, order_lines, shop_orders, pr
         div(F.sum(F.when(recent, F.col("units"))).cast("double"),
             F.sum(F.when(~recent, F.col("units"))) / 4.0).alias("achievement"))
     cur = realised_prices(order_lines, shop_orders, costs, as_of=as_of)
-    wh = F.broadcast(warehouses.select("warehouse_id", "region"))
+    cur = with_target_margin(cur, products, targets, warehouses, as_of=as_of)
     bands = competitor_price_bands(scraped_listings, costs, as_of=as_of)
     lad = effective_ladders(scraped_listings, costs, products, packs, targets, warehouses, order_lines, shop_orders,
                             as_of=as_of).select(*SKU, "price_tiers")
-    rows = cur.join(wh, "warehouse_id").join(bands, ["product_id", "region"], "left").join(ach, SKU, "left") \
+    rows = cur.join(bands, ["product_id", "region"], "left").join(ach, SKU, "left") \
         .join(lad, SKU, "left")
+    rows = with_minimum(rows, product_settings, costs, as_of=as_of)
     rows = rows.withColumn("position", position_of(F.col("price"))).withColumn(
-        "tm", F.lit(DEFAULT_TARGET_MARGIN)).withColumn("cmin", F.lit(None).cast("double")).withColumn(
         "price_tiers", F.coalesce(F.col("price_tiers"), F.array().cast("array<double>")))
     return position_matrix_from(rows)
 
@@ -436,7 +452,6 @@ def revenue_tiers(order_lines, shop_orders, warehouses, *, as_of: _dt.datetime =
 def wholesale_prices(order_lines, shop_orders, packs, products, costs, targets, warehouses, *,
                      as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Wholesale unit prices per SKU row by the product's revenue tier in the region."""
-    from .prices import target_margin_for
 
     cur = realised_prices(order_lines, shop_orders, costs, as_of=as_of, days=30).filter(F.col("wac") > 0)
     tiers = revenue_tiers(order_lines, shop_orders, warehouses, as_of=as_of)
@@ -492,13 +507,14 @@ def run_daily_cart_reset(spark: SparkSession, root: str) -> DataFrame:
 
 def run_markdown_prices(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return markdown_prices(t.order_lines, t.shop_orders, t.costs, t.stock_close, t.products, t.warehouses)
+    return markdown_prices(t.order_lines, t.shop_orders, t.costs, t.stock_close, t.products, t.warehouses, t.targets,
+                           t.product_settings)
 
 
 def run_position_matrix_prices(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return position_matrix_prices(t.scraped_listings, t.costs, t.order_lines, t.shop_orders, t.products, t.packs,
-                                  t.targets, t.warehouses)
+                                  t.targets, t.warehouses, t.product_settings)
 
 
 def run_margin_defence(spark: SparkSession, root: str) -> DataFrame:

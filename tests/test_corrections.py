@@ -44,3 +44,18 @@ def test_a_row_still_out_of_stock_loses_what_it_used_to_sell(spark):
                                as_of=dt.datetime(2026, 6, 30, 15)).collect()
     assert {(r.level, r.key): (r.lost_units, r.lost_nmv) for r in got if r.level != "day"} == {
         ("warehouse", "1"): (40.0, 80.0), ("product", "1"): (40.0, 80.0), ("retailer", "7"): (40.0, 80.0)}
+
+
+def test_discount_profit_compares_equal_hours(spark):
+    from test_supply_and_market_sources import AS_OF, cost, day, table
+
+    # Sold today at noon, yesterday at noon and yesterday in the evening, after the time of the report.
+    times = [day(30, 12), day(29, 12), day(29, 20)]
+    orders = [dict(order_id=i, retailer_id=7, warehouse_id=1, created_at=t, status_id=6, channel="retailer", loaded_at=t) for i, t in enumerate(times)]
+    lines = [dict(order_id=i, product_id=1, pack_id=1, warehouse_id=1, item_count=1, buc=1, total_price=v, created_at=t, loaded_at=t)
+             for i, (t, v) in enumerate(zip(times, (15.0, 12.5, 40.0)))]
+    got = reports.discount_profitability(
+        table(spark, "order_lines", *lines), table(spark, "shop_orders", *orders), table(spark, "costs", cost(1)),
+        table(spark, "scraped_listings"), table(spark, "warehouses", dict(warehouse_id=1, region="A")), as_of=AS_OF).first()
+    assert (got.units_yday, got.nmv_yday, got.profit_change) == (1, 12.5, 2.5)
+    assert got.margin_after_discount_yday == pytest.approx(0.2)

@@ -143,3 +143,25 @@ def test_revenue_tiers_follow_the_running_share_of_each_region(spark):
     places = table(spark, "warehouses", dict(warehouse_id=1, region="A"), dict(warehouse_id=2, region="B"))
     got = dc.revenue_tiers(table(spark, "order_lines", *lines), table(spark, "shop_orders", *orders), places, as_of=AS_OF).collect()
     assert {(r.region, r.product_id): r.tier for r in got} == {("A", 1): 2, ("A", 2): 2, ("A", 3): 3, ("A", 4): 4, ("A", 5): 4, ("B", 1): 4}
+
+
+def test_target_margins_and_minimums_come_from_their_tables(spark):
+    from test_supply_and_market_sources import AS_OF, cost, day, table
+
+    rows = spark.createDataFrame([(p, 1, 12.0) for p in (1, 2, 3)], "product_id long, warehouse_id long, price double")
+    places = table(spark, "warehouses", dict(warehouse_id=1, region="A"))
+    products = table(spark, "products", dict(product_id=1, brand="B", cat="C"), dict(product_id=2, brand="other", cat="C"),
+                     dict(product_id=3, brand="B", cat="none"))
+    month = dict(day=day(1).date(), region="A", cat="C")
+    targets = table(spark, "targets", dict(brand="B", margin=0.2, nmv=1.0, **month), dict(brand="D", margin=0.08, nmv=3.0, **month))
+    settings = table(spark, "product_settings", dict(product_id=1, minimum_prices=[("A", 11.5, day(20), None), ("A", 11.0, day(10), None)]))
+    costs = table(spark, "costs", cost(1), cost(2), cost(3))
+    got = dc.with_minimum(dc.with_target_margin(rows, products, targets, places, as_of=AS_OF), settings, costs, as_of=AS_OF)
+    assert {r.product_id: (pytest.approx(r.tm), r.cmin) for r in got.collect()} == {1: (0.2, 11.5), 2: (0.11, None), 3: (0.1, None)}
+
+
+def test_markdown_stops_at_the_commercial_minimum(spark):
+    rows = spark.createDataFrame([(1, 1, 12.5, 10.0, 0.2, None, None), (2, 1, 12.5, 10.0, 0.2, None, 12.0)],
+                                 "product_id long, warehouse_id long, price double, wac double, tm double, margin_tiers array<double>, cmin double")
+    got = {r.product_id: (r.new_price, r.action) for r in dc.markdown_from(rows).collect()}
+    assert got == {1: (11.75, "markdown"), 2: (12.5, "hold")}
