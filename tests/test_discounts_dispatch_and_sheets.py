@@ -90,3 +90,11 @@ def test_active_discounts_reach_the_delivering_warehouses(spark):
     got = {r.warehouse_id: r for r in discount_runs.active_discounts(table(spark, "discounts", *rows), retailers, settings, as_of=AS_OF).collect()}
     assert {w: (r.retailer_id, r.sku_discount_pct) for w, r in got.items()} == {5: (7, 3.0), 6: (7, 3.0)}
     assert got[6].qd_tiers is None and [tuple(s) for s in got[5].qd_tiers[0].tiers] == [(1, 3, 0.5), (2, 10, 1.0)]
+
+
+def test_long_retailer_lists_are_not_broadcast(spark, sf001):
+    t = Tables(spark, sf001)
+    runs = discount_runs.sku_discount_runs(t.discounts)
+    met = overlap_join(runs.select("product_id", "retailer_id", "start_at"), runs, ["product_id", "retailer_id"], ("start_at", "start_at"), ("start_at", "end_at"))
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
