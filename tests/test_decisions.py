@@ -71,6 +71,13 @@ def test_markdown_respects_cost_floor(spark):
     assert got[2].action == "hold" and got[2].new_price == 10.0
 
 
+def test_goods_given_away_are_not_marked_down(spark):
+    rows = spark.createDataFrame([(1, 7, 0.0, 9.0, 0.1, None, None), (2, 7, 10.0, 0.0, 0.1, [1.0] * 8, None), (3, 7, 9.0, 9.0, 0.1, [0.0, -7.0], None)],
+                                 "product_id long, warehouse_id long, price double, wac double, tm double, margin_tiers array<double>, cmin double")
+    got = {r.product_id: (r.action, r.new_price) for r in dc.markdown_from(rows).collect()}
+    assert got == {1: ("hold", 0.0), 2: ("hold", 10.0), 3: ("hold", 9.0)}
+
+
 def test_position_matrix_clamps_the_margin_change(spark):
     rows = spark.createDataFrame(
         [(1, 7, 10.0, 9.0, 0.1, "At 50th", 0.5, [9.5, 9.75, 10.0, 10.25, 15.0], None),
