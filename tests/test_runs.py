@@ -93,6 +93,17 @@ def test_stream_reprice_logs_each_hour_once(spark, data_dir, tmp_path):
     assert reprice.stream_reprice(spark, root, str(tmp_path)).count() == first
 
 
+def test_runs_hold_rows_priced_at_nothing(spark, sf001, snapshot):
+    t = Tables(spark, sf001)
+    free = snapshot.withColumn("price", F.lit(0.0)).withColumns({"price_tiers": F.array().cast("array<double>"), "commercial_min": F.lit(None).cast("double")})
+    moves = runs.todays_moves(t.price_actions)
+    fast = runs.hourly_repricing_from(free.withColumn("bench_units", F.lit(0.0)), *runs.hourly_inputs(t, runs.DEFAULT_AS_OF), moves).collect()
+    assert any(r.reason == "fast_selling" for r in fast)
+    assert all(r.new_price == 0 for r in fast if r.reason == "fast_selling")
+    paced = runs.periodic_actions_from(free, *runs.pace_inputs(t, runs.DEFAULT_AS_OF), moves).collect()
+    assert paced and all(r.new_price == 0 for r in paced)
+
+
 def test_hourly_prices_keep_to_the_commercial_minimum(spark, sf001, snapshot):
     t = Tables(spark, sf001)
     raised = snapshot.withColumn("commercial_min", F.col("price") * 1.5)
