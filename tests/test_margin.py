@@ -57,3 +57,11 @@ def test_margin_jobs_run_and_keep_their_grain(spark, sf001):
         assert df.select(*key).distinct().count() == n
     tiers = m.run_margin_tiers(spark, sf001).select("margin_tiers").collect()
     assert all(t.margin_tiers == sorted(t.margin_tiers) for t in tiers)
+
+
+def test_margin_tiers_cost_the_daily_sales_once(spark, monkeypatch):
+    calls = []
+    daily = spark.sql("select 1L product_id, 1L warehouse_id, date'2026-06-01' day, 10.0D nmv, 8.0D cogs, 0.2D margin")
+    monkeypatch.setattr(m, "_daily_window", lambda *a, **b: calls.append(b) or daily)
+    m.margin_tiers(None, None, None, spark.sql("select 1L warehouse_id, 'A' region"))
+    assert len(calls) == 1
