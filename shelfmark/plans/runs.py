@@ -39,7 +39,7 @@ from ..operators.performance import (demand_benchmarks_from, demand_panel, in_st
                                      period_actuals, turnover_target)
 from ..operators.prices import current_cart_rules, current_prices, target_margin_for
 from ..operators.publish import cohort_price_list_from
-from ..operators.sales import valid_lines
+from ..operators.sales import stored_fact, valid_lines
 from ..operators.stock import (days_on_hand_from, latest_stock, min_selling_qty, out_of_stock_yesterday,
                                running_rate_from, zero_demand_skus)
 
@@ -64,7 +64,8 @@ def daily_feature_snapshot(t: Tables, *, as_of: _dt.datetime = DEFAULT_AS_OF) ->
     source, the cart rule, order-size layers and the commercial minimum price.
     """
     today = as_date(as_of)
-    panel = reliable_checkpoint(demand_panel(t.order_lines, t.shop_orders, t.stock_close, as_of=as_of))
+    lines = stored_fact(t)
+    panel = reliable_checkpoint(demand_panel(lines, t.shop_orders, t.stock_close, as_of=as_of))
     stock = latest_stock(t.stock_close, as_of=as_of).select(*SKU, "stock")
     recent = panel.filter(F.col("day") >= day_lit(today - _dt.timedelta(days=120))).groupBy(*SKU).agg(
         F.sum("nmv").alias("nmv_120d"))
@@ -74,20 +75,20 @@ def daily_feature_snapshot(t: Tables, *, as_of: _dt.datetime = DEFAULT_AS_OF) ->
     doh = days_on_hand_from(stock, rate).select(*SKU, "in_stock_rr", "doh")
     bench = demand_benchmarks_from(panel, t.products, as_of=as_of)
     status = performance_status_from(bench, period_actuals(panel, as_of), as_of=as_of)
-    zero = zero_demand_skus(t.order_lines, t.shop_orders, t.stock_close, t.products, as_of=as_of).select(
+    zero = zero_demand_skus(lines, t.shop_orders, t.stock_close, t.products, as_of=as_of).select(
         *SKU, F.lit(True).alias("zero_demand"))
     oos = out_of_stock_yesterday(t.stock_close, as_of=as_of).select(*SKU, F.lit(True).alias("oos_yesterday"))
-    abc = abc_classes(t.order_lines, t.shop_orders, as_of=as_of).select(*SKU, F.col("class").alias("abc_class"))
-    msq = min_selling_qty(t.order_lines, t.shop_orders, t.stock_close, as_of=as_of).select(
+    abc = abc_classes(lines, t.shop_orders, as_of=as_of).select(*SKU, F.col("class").alias("abc_class"))
+    msq = min_selling_qty(lines, t.shop_orders, t.stock_close, as_of=as_of).select(
         *SKU, "min_buc", "below_min_stock")
     wh = F.broadcast(t.warehouses.select("warehouse_id", "cohort_id", "region"))
     prices = current_prices(t.price_lists, t.packs).select("cohort_id", "product_id", F.col("unit_price").alias("price"))
     carts = current_cart_rules(t.price_lists, t.packs).select("cohort_id", "product_id", "cart_rule")
-    pct = order_size_percentiles(t.order_lines, t.shop_orders, as_of=as_of).select(
+    pct = order_size_percentiles(lines, t.shop_orders, as_of=as_of).select(
         "cohort_id", "product_id", "p50", "p95", "layer_1", "layer_2", "layer_3")
     wac = cost_as_of(t.costs, as_of=as_of).select("product_id", F.col("wac_p").alias("wac"),
                                                   F.col("wac1").alias("wac1"))
-    tiers = margin_tiers(t.order_lines, t.shop_orders, t.costs, t.warehouses, as_of=as_of)
+    tiers = margin_tiers(lines, t.shop_orders, t.costs, t.warehouses, as_of=as_of)
     market = market_ladder_build(t.scraped_listings, t.costs, t.products, t.packs, t.targets, t.warehouses, as_of=as_of)
     ladders = effective_ladders_from(market, tiers, t.costs, t.warehouses, as_of=as_of)
     prod = t.products.select("product_id", "brand", "cat", "is_active")

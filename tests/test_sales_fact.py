@@ -1,6 +1,7 @@
 """The sales fact: which lines count, and how it is built."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 
@@ -44,3 +45,10 @@ def test_repeats_count_once_and_the_newest_state_decides(extracts):
 def test_the_fact_keeps_no_table_of_lines_in_memory(extracts):
     plan = sales.valid_lines(*extracts, as_of=AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan and plan.count("Exchange") == 2
+
+
+def test_a_stored_fact_gives_the_same_lines(spark, extracts):
+    stored = sales.stored_fact(SimpleNamespace(spark=spark, order_lines=extracts[0], shop_orders=extracts[1]))
+    for period in ({"lookback_days": 60}, {"lookback_days": 1}):
+        want, got = (sales.valid_lines(x, extracts[1], as_of=AS_OF, **period) for x in (extracts[0], stored))
+        assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
