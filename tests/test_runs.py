@@ -21,6 +21,12 @@ def test_snapshot_has_one_row_per_sku_row_with_stock_or_revenue(snapshot):
     assert snapshot.filter((F.col("stock") <= 0) & (F.col("nmv_120d") <= 0)).count() == 0
 
 
+def test_the_pace_of_a_day_reads_a_stored_sales_fact(spark, sf001):
+    uth, share, *_ = runs.pace_inputs(Tables(spark, sf001), dt.datetime(2026, 6, 30, 15))
+    for part in (uth, share):
+        assert not [f for f in part.inputFiles() if "order_lines" in f or "shop_orders" in f]
+
+
 def _check_log(df, source):
     log_cols = [f.name for f in SCHEMAS["price_actions"].fields]
     assert df.columns[:len(log_cols)] == log_cols
