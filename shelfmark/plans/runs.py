@@ -432,11 +432,12 @@ def decide_hourly(s: DataFrame, snapshot: DataFrame, *, cost_rise: float = 0.005
 def hourly_inputs(t: Tables, as_of: _dt.datetime):
     today = as_date(as_of)
     h = hour_start(as_of)
-    f = valid_lines(t.order_lines, t.shop_orders, as_of=h, lookback_days=0).filter(F.col("day") == day_lit(today))
+    lines = stored_fact(t)
+    f = valid_lines(lines, t.shop_orders, as_of=h, lookback_days=0).filter(F.col("day") == day_lit(today))
     uth = f.groupBy(*SKU).agg(F.sum("units").alias("uth_units"))
     lh = f.filter(F.col("created_at") >= ts(h - _dt.timedelta(hours=1))).groupBy(*SKU).agg(
         F.sum("units").alias("last_hour_units"))
-    share = intraday_share(t.order_lines, t.shop_orders, t.products, as_of=as_of).select(
+    share = intraday_share(lines, t.shop_orders, t.products, as_of=as_of).select(
         "warehouse_id", "cat", "uth_unit_share", "last_hour_unit_share")
     morning = _dt.datetime.combine(today, _dt.time())
     return uth, lh, share, cost_as_of(t.costs, as_of=as_of), cost_as_of(t.costs, as_of=morning)
